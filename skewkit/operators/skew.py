@@ -170,8 +170,12 @@ def skew_join(
     null_safe: bool = False,
     seed: int = 0,
     hot: HotSet | None = None,
+    how: str = "inner",
 ) -> tuple[DataFrame, HotSet]:
-    """Inner join of ``left`` and ``right`` on ``keys`` with hot left keys salted.
+    """Inner (or left outer, ``how="left"``) join on ``keys`` with hot left keys salted.
+
+    Salting is exact for both: a left row meets exactly the copy of each matching right row
+    that carries its salt, and an unmatched left row meets none.
 
     Returns the joined rows (left columns, then the right's non-key columns) and the hot set,
     whose ``count`` is the number of hot keys found. With ``null_safe`` null keys match each
@@ -188,7 +192,9 @@ def skew_join(
     conds = [lsalted[salt] == rsel["__rsalt"]]
     for k in ks:
         conds.append(lsalted[k].eqNullSafe(rsel[f"__rk_{k}"]) if null_safe else lsalted[k] == rsel[f"__rk_{k}"])
-    joined = lsalted.join(rsel, reduce(lambda a, b: a & b, conds), "inner")
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    joined = lsalted.join(rsel, reduce(lambda a, b: a & b, conds), how)
     out = joined.select(*[lsalted[c] for c in left.columns], *[rsel[c] for c in rcols])
     return out, hot
 

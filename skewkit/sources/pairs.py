@@ -88,3 +88,23 @@ def pair_profile(lines: DataFrame) -> DataFrame:
         F.max("right_id").alias("max_right"),
         F.count("left_id").alias("distinct_pairs"),
     )
+
+
+def scan_pairs(spark, path: str | list[str], default_id: int | None = None) -> DataFrame:
+    """Read pair shards; any malformed line fails the job before any row is returned.
+
+    ``default_id`` makes an empty field read as that id (other defects still fail). Returns
+    ``file, line_no, left_id, right_id``, repeats kept.
+    """
+    from pyspark import StorageLevel
+
+    from skewkit.sources.shards import scan_text_shards
+
+    lines = scan_text_shards(spark, path).withColumnRenamed("value", "line")
+    parsed = parse_pair_lines(lines, default_id=default_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_well_formed(parsed)
+    except ValueError:
+        parsed.unpersist()
+        raise
+    return parsed.select("file", "line_no", "left_id", "right_id")

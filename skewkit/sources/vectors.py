@@ -135,3 +135,22 @@ def validate_vector_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> tuple
     )
     bad = flagged.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     return clean, bad
+
+
+def scan_vectors_tsv(spark, path: str | list[str]) -> DataFrame:
+    """Read vector shards: ``file, line_no, key, aux, vec``; any malformed line fails the job.
+
+    Widths are not checked here (see :func:`vector_profile`).
+    """
+    from pyspark import StorageLevel
+
+    from skewkit.sources.shards import scan_text_shards
+
+    lines = scan_text_shards(spark, path).withColumnRenamed("value", "line")
+    parsed = flag_vector_lines(lines, width=None, reject_zero=False).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "reason").limit(5).collect()
+    if bad:
+        parsed.unpersist()
+        shown = ", ".join(f"{r['file']}:{r['line_no']} ({r['reason']})" for r in bad)
+        raise ValueError(f"malformed vector lines: {shown}")
+    return parsed.select("file", "line_no", "key", "aux", "vec")
