@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skewkit.session import checkpoint_root
+
 
 def positions(
     df: DataFrame,
@@ -31,6 +33,7 @@ def positions(
     Rows with equal group and order values get distinct, consecutive positions in an
     unspecified order among themselves.
     """
+    checkpoint_root(df.sparkSession)
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     keys = [F.col(g) for g in group_cols] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skewkit.session import checkpoint_root
+
 log = logging.getLogger(__name__)
 
 DEFAULT_THRESHOLD = 100_000
@@ -122,6 +124,7 @@ def find_hot_set(
     if len(head) <= MAX_INLINE_KEYS:
         rows = [tuple(r[k] for k in ks) for r in head]
         return HotSet(ks, rows, None, len(rows), null_safe)
+    checkpoint_root(df.sparkSession)
     table = hot.checkpoint(eager=True)
     return HotSet(ks, None, table, table.count(), null_safe)
 

@@ -101,3 +101,31 @@ def site_category_visits(
         .groupBy("category")
         .agg(F.sum(F.col("nv") * F.col("nc")).cast("bigint").alias("visits"))
     )
+
+
+def visits_catalog_join_null_safe(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: int = skew.DEFAULT_THRESHOLD,
+    salts: int = skew.DEFAULT_SALTS,
+) -> DataFrame:
+    """The salted visits x catalog join where null sites on both sides match each other.
+
+    Null is then a key like any other, so it is counted (and salted) if it is hot.
+    """
+    return visits_catalog_join(spark, data_dir, threshold, salts, null_safe=True)
+
+
+def approx_hot_sites(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: int = skew.DEFAULT_THRESHOLD,
+    error: float = 1e-4,
+) -> DataFrame:
+    """Hot sites from a one-pass Misra-Gries sketch: site, n_est (see ``sketches``)."""
+    from skewkit.operators import sketches
+
+    visits = read_table(spark, data_dir, "visits").select("site")
+    return sketches.approx_hot_keys(visits, "site", threshold, error).select(
+        F.col("key").alias("site"), F.col("n_est").cast("bigint")
+    )

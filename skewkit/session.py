@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,15 +13,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, checkpoints and shards under this folder, never under a
     machine-local temporary directory, so that any executor can read them after a failure.
+    In local mode, where every task runs on this machine, an unset folder is replaced by a
+    fresh temporary one; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="skewkit-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

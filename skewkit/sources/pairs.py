@@ -90,7 +90,7 @@ def pair_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_pairs(spark, path: str | list[str], default_id: int | None = None) -> DataFrame:
+def scan_pairs(spark, path: str | list[str], default_id: int | None = None, base_path: str | None = None) -> DataFrame:
     """Read pair shards; any malformed line fails the job before any row is returned.
 
     ``default_id`` makes an empty field read as that id (other defects still fail). Returns
@@ -100,7 +100,7 @@ def scan_pairs(spark, path: str | list[str], default_id: int | None = None) -> D
 
     from skewkit.sources.shards import scan_text_shards
 
-    lines = scan_text_shards(spark, path).withColumnRenamed("value", "line")
+    lines = scan_text_shards(spark, path, base_path=base_path).withColumnRenamed("value", "line")
     parsed = parse_pair_lines(lines, default_id=default_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_well_formed(parsed)

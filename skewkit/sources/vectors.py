@@ -137,7 +137,7 @@ def validate_vector_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> tuple
     return clean, bad
 
 
-def scan_vectors_tsv(spark, path: str | list[str]) -> DataFrame:
+def scan_vectors_tsv(spark, path: str | list[str], base_path: str | None = None) -> DataFrame:
     """Read vector shards: ``file, line_no, key, aux, vec``; any malformed line fails the job.
 
     Widths are not checked here (see :func:`vector_profile`).
@@ -146,7 +146,7 @@ def scan_vectors_tsv(spark, path: str | list[str]) -> DataFrame:
 
     from skewkit.sources.shards import scan_text_shards
 
-    lines = scan_text_shards(spark, path).withColumnRenamed("value", "line")
+    lines = scan_text_shards(spark, path, base_path=base_path).withColumnRenamed("value", "line")
     parsed = flag_vector_lines(lines, width=None, reject_zero=False).persist(StorageLevel.MEMORY_AND_DISK)
     bad = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "reason").limit(5).collect()
     if bad:
