@@ -221,3 +221,213 @@ def timed_batch_losses(spark: SparkSession, data_dir: str, table: DataFrame, see
     out = job_dir(spark, "batch_losses")
     sampled_softmax_loss(spark, data_dir, table, seed).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out), time.time() - t0
+
+
+# -- trainers -------------------------------------------------------------------------------
+
+
+def _negatives_by_batch(steps: DataFrame, V: int, seed: int) -> DataFrame:
+    """Seven distinct negatives per (grp, sub, step) batch, as one array per batch."""
+    keys = steps.select(F.concat_ws(":", F.col("grp").cast("string"), F.col("sub").cast("string")).alias("bkey"), F.col("step").alias("batch")).distinct()
+    negs = softmax.sample_negatives(keys, V, seed, group="bkey")
+    return negs.groupBy("bkey", "batch").agg(F.sort_array(F.collect_list("neg")).alias("negs"), F.first("draws").alias("draws"))
+
+
+def _with_negatives(steps: DataFrame, V: int, seed: int) -> DataFrame:
+    negs = _negatives_by_batch(steps, V, seed)
+    keyed = steps.withColumn("bkey", F.concat_ws(":", F.col("grp").cast("string"), F.col("sub").cast("string")))
+    return keyed.join(negs, (keyed["bkey"] == negs["bkey"]) & (keyed["step"] == negs["batch"])).select(
+        "round", "grp", "step", "sub", "pos", "left_id", "right_id", "negs", "draws"
+    )
+
+
+def _file_workers(pairs: DataFrame, workers: int, spark: SparkSession) -> DataFrame:
+    files = sorted(r["file"] for r in pairs.select("file").distinct().collect())
+    return spark.createDataFrame([(f, i % workers) for i, f in enumerate(files)], "file string, worker int")
+
+
+def train_pairs(
+    spark: SparkSession,
+    pairs: DataFrame,
+    table: DataFrame,
+    V: int,
+    out: str,
+    batch_size: int = 64,
+    workers: int = 10,
+    chunk_pairs: int = 16_384,
+    seed: int = 0,
+    rate: float = 1.0,
+) -> DataFrame:
+    """Independent workers: the i-th file goes to worker i mod ``workers``; each worker runs
+    sequential mini-batch SGD over its pairs in (file, line_no) order, ``chunk_pairs`` pairs per
+    round, and the rounds merge the workers' changes (see :mod:`skewkit.operators.trainer`).
+
+    Writes the per-round logs, a loss curve and the norm summary of the result under ``out``.
+    """
+    from skewkit.operators import ranking, trainer
+
+    chunk = max(batch_size, chunk_pairs // batch_size * batch_size)
+    by_worker = pairs.join(F.broadcast(_file_workers(pairs, workers, spark)), "file")
+    ranked = ranking.positions(by_worker, ["worker"], [F.col("file"), F.col("line_no")])
+    steps = ranked.select(
+        (F.col("pos") / F.lit(chunk)).cast("bigint").alias("round"),
+        F.col("worker").cast("bigint").alias("grp"),
+        (F.col("pos") / F.lit(batch_size)).cast("bigint").alias("step"),
+        F.lit(0).alias("sub"),
+        "pos",
+        "left_id",
+        "right_id",
+    )
+    steps = _with_negatives(steps, V, seed)
+    steps.write.mode("overwrite").parquet(f"{out}/steps")
+    steps = spark.read.parquet(f"{out}/steps")
+    final = trainer.train(spark, table, steps, V, f"{out}/ckpt", rate)
+    _training_reports(spark, final, f"{out}/ckpt/log", batch_size, out)
+    return final
+
+
+def _training_reports(spark: SparkSession, final: DataFrame, log_path: str, batch_size: int, out: str) -> None:
+    logs = spark.read.parquet(log_path)
+    losses = logs.where(F.col("kind") == "loss").select(F.col("grp").cast("string").alias("file"), F.col("step").alias("batch"), "pairs", "loss", "round")
+    times = logs.where(F.col("kind") == "time").select(F.col("grp").cast("string").alias("file"), "round", F.col("seconds").alias("secs"), F.col("pairs").alias("tot"))
+    per_batch = losses.join(times, ["file", "round"]).select("file", "batch", (F.col("secs") * F.col("pairs") / F.col("tot")).alias("seconds"))
+    loss_curve(losses.drop("round"), batch_size, seconds=per_batch).write.mode("overwrite").parquet(f"{out}/loss_curve")
+    embed.norm_summary(embed.embedding_norms(final)).write.mode("overwrite").parquet(f"{out}/norm_summary")
+
+
+def _clean_pair_files(spark: SparkSession, data_dir: str, default_id: int | None) -> list[str]:
+    """Shard files whose every line parses and names known ids."""
+    lines = read_table(spark, data_dir, "pair_lines")
+    parsed = sp.parse_pair_lines(lines, default_id=default_id)
+    left, right = dictionary_ids(spark, data_dir)
+    flagged = sp.flag_unknown_ids(parsed, left, right)
+    bad = {r["file"] for r in flagged.where(F.col("reason").isNotNull()).select("file").distinct().collect()}
+    every = sorted(r["file"] for r in lines.select("file").distinct().collect())
+    if bad:
+        log.warning("leaving out pair shards with malformed lines or unknown ids: %s", sorted(bad))
+    return [f for f in every if f not in bad]
+
+
+def _strict_pairs(spark: SparkSession, data_dir: str, files, default_id: int | None) -> DataFrame:
+    lines = read_table(spark, data_dir, "pair_lines")
+    if files is None:
+        files = _clean_pair_files(spark, data_dir, default_id)
+    lines = lines.where(F.col("file").isin([files] if isinstance(files, str) else list(files)))
+    parsed = sp.parse_pair_lines(lines, default_id=default_id)
+    left, right = dictionary_ids(spark, data_dir)
+    flagged = sp.flag_unknown_ids(parsed, left, right).persist(StorageLevel.MEMORY_AND_DISK)
+    sp.require_well_formed(flagged)
+    return flagged.select("file", "line_no", "left_id", "right_id")
+
+
+def train_sharded(
+    spark: SparkSession,
+    data_dir: str,
+    files=None,
+    width: int = embed.DEFAULT_WIDTH,
+    batch_size: int = 64,
+    workers: int = 10,
+    seed: int = 0,
+    out: str | None = None,
+) -> DataFrame:
+    """Learn address and site vectors with independent workers: side, id, vec, bias.
+
+    ``files`` names the pair shards; by default every shard whose lines all parse and name
+    known ids (others are logged and left out). Checkpoints, logs, the loss curve and the norm
+    summary are written under ``out``; a rerun with the same ``out`` resumes.
+    """
+    out = out or job_dir(spark, "train_sharded")
+    pairs = _strict_pairs(spark, data_dir, files, None)
+    start = init_embeddings(spark, data_dir, seed, width)
+    return train_pairs(spark, pairs, start, vocabulary_size(spark, data_dir), out, batch_size, workers, seed=seed)
+
+
+def train_lockstep(
+    spark: SparkSession,
+    data_dir: str,
+    files=None,
+    width: int = embed.DEFAULT_WIDTH,
+    batch_size: int = 100,
+    epochs: int = 2,
+    workers: int = 2,
+    max_rounds: int = 10_000,
+    segment_rounds: int = 200,
+    seed: int = 0,
+    out: str | None = None,
+) -> DataFrame:
+    """Learn the vectors in lock-step rounds: every round takes the next batch of each worker,
+    computes both against the same tables and applies both. Empty id fields read as 1.
+
+    Rounds are sequential by definition, so each Spark round runs ``segment_rounds`` of them in
+    one task on the rows they touch.
+    """
+    from skewkit.operators import ranking, trainer
+
+    out = out or job_dir(spark, "train_lockstep")
+    pairs = _strict_pairs(spark, data_dir, files, 1)
+    by_worker = pairs.join(F.broadcast(_file_workers(pairs, workers, spark)), "file")
+    per_epoch = by_worker.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    ranked = ranking.positions(per_epoch, ["epoch", "worker"], [F.col("file"), F.col("line_no")])
+    ranked = ranked.withColumn("b", (F.col("pos") / F.lit(batch_size)).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+    per_epoch_rounds = ranked.agg(F.max("b")).first()[0] + 1
+    step = F.col("epoch").cast("bigint") * F.lit(per_epoch_rounds) + F.col("b")
+    steps = ranked.select(
+        (step / F.lit(segment_rounds)).cast("bigint").alias("round"),
+        F.lit(0).cast("bigint").alias("grp"),
+        step.alias("step"),
+        F.col("worker").cast("int").alias("sub"),
+        (F.col("epoch").cast("bigint") * F.lit(10**12) + F.col("pos")).alias("pos"),
+        "left_id",
+        "right_id",
+    ).where(F.col("step") < F.lit(max_rounds))
+    V = vocabulary_size(spark, data_dir)
+    steps = _with_negatives(steps, V, seed)
+    steps.write.mode("overwrite").parquet(f"{out}/steps")
+    steps = spark.read.parquet(f"{out}/steps")
+    start = init_embeddings(spark, data_dir, seed, width)
+    final = trainer.train(spark, start, steps, V, f"{out}/ckpt")
+    _training_reports(spark, final, f"{out}/ckpt/log", batch_size, out)
+    return final
+
+
+def holdout_split(pairs: DataFrame, fraction: float = 0.1, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(training, held-out) pairs by a hash of (file, line_no), stable across runs."""
+    h = F.pmod(F.xxhash64(F.lit(seed), F.col("file"), F.col("line_no")), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
+    return pairs.where(~h), pairs.where(h)
+
+
+def mean_pair_loss(spark: SparkSession, pairs: DataFrame, table: DataFrame, V: int, seed: int = 0) -> DataFrame:
+    """pairs, batches, mean_loss of ``table`` on ``pairs`` (per-file batches of 64)."""
+    batched = softmax.batch_pairs(pairs)
+    negs = softmax.sample_negatives(batched.select("file", "batch").distinct(), V, seed)
+    left = table.where(F.col("side") == "left")
+    right = table.where(F.col("side") == "right")
+    pv, nv = softmax.attach_vectors(batched, negs, left, right)
+    losses = softmax.batch_losses(softmax.run_batches(pv, nv, V, with_grads=False))
+    return losses.agg(
+        F.sum("pairs").cast("bigint").alias("pairs"),
+        F.count(F.lit(1)).alias("batches"),
+        (F.sum(F.col("loss") * F.col("pairs")) / F.sum("pairs")).alias("mean_loss"),
+    )
+
+
+def pair_loss_eval(
+    spark: SparkSession,
+    data_dir: str,
+    width: int = 32,
+    holdout: float = 0.1,
+    seed: int = 0,
+    out: str | None = None,
+) -> DataFrame:
+    """Held-out sampled-softmax loss of the starting tables and of tables trained on the other
+    pairs: model, pairs, batches, mean_loss. A lower trained loss means training generalises."""
+    out = out or job_dir(spark, "pair_loss_eval")
+    pairs = _strict_pairs(spark, data_dir, None, None)
+    train_set, held = holdout_split(pairs, holdout, seed)
+    V = vocabulary_size(spark, data_dir)
+    start = init_embeddings(spark, data_dir, seed, width)
+    trained = train_pairs(spark, train_set, start, V, f"{out}/train", seed=seed)
+    held = held.persist(StorageLevel.MEMORY_AND_DISK)
+    a = mean_pair_loss(spark, held, start, V, seed).withColumn("model", F.lit("start"))
+    b = mean_pair_loss(spark, held, trained, V, seed).withColumn("model", F.lit("trained"))
+    return a.unionByName(b).select("model", "pairs", "batches", "mean_loss")
