@@ -334,3 +334,157 @@ def kmeans_sweep(
     rows, n = km.sweep(spark, vecs, grid, seed, out_path=out)
     log.info("kmeans_sweep: %d vectors", n)
     return km.sweep_frame(spark, rows)
+
+
+# Reference SQL (DuckDB, tables as views under their own names). ``clean`` holds the lines
+# with three or more fields, digits second and exactly 32 finite decimal components; the
+# fixed-start centres are the first 20 non-zero clean lines in (file, line_no) order.
+
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+CLEAN_VECTORS_CTE = f"""
+split_lines AS (SELECT file, line_no, line, string_split(line, chr(9)) AS f FROM vector_lines),
+parsed AS (
+  SELECT file, line_no, line, f, f[1] AS key, f[2] AS aux, list_slice(f, 3, len(f)) AS comps
+  FROM split_lines WHERE len(f) >= 3
+),
+clean AS (
+  SELECT file, line_no, key, TRY_CAST(aux AS BIGINT) AS num,
+         list_transform(comps, lambda x: TRY_CAST(x AS DOUBLE)) AS vec
+  FROM parsed
+  WHERE regexp_full_match(aux, '[0-9]+')
+    AND len(list_filter(comps, lambda x: NOT (regexp_full_match(x, '{_DECIMAL}')
+                                         AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false)))) = 0
+    AND len(comps) = 32
+),
+normed AS (SELECT *, sqrt(list_sum(list_transform(vec, lambda x: x * x))) AS norm FROM clean),
+units AS (
+  SELECT file, line_no, key, num, list_transform(vec, lambda x: x / norm) AS unit FROM normed WHERE norm > 0
+),
+ucentres AS (
+  SELECT row_number() OVER (ORDER BY file, line_no) - 1 AS c, unit AS centre
+  FROM units ORDER BY file, line_no LIMIT 20
+),
+cos_pairs AS (
+  SELECT u.file, u.line_no, u.key, u.num, c.c, 1 - list_inner_product(u.unit, c.centre) AS dist
+  FROM units u, ucentres c
+),
+labelled AS (
+  SELECT file, line_no, key, num, CAST(c AS INTEGER) AS cluster, dist
+  FROM (SELECT *, row_number() OVER (PARTITION BY file, line_no ORDER BY dist, c) AS r FROM cos_pairs)
+  WHERE r = 1
+)"""
+
+VECTOR_PROFILE_SQL = """
+WITH w AS (SELECT len(string_split(line, chr(9))) - 2 AS w FROM vector_lines)
+SELECT count(*) AS n, CAST(min(w) AS INTEGER) AS min_width, CAST(max(w) AS INTEGER) AS max_width,
+       coalesce(min(w) <> max(w), false) AS ragged
+FROM w WHERE w >= 1
+"""
+
+L2_NORMALIZE_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT file, line_no, norm, CASE WHEN norm > 0 THEN list_transform(vec, lambda x: x / norm) END AS unit FROM normed
+"""
+
+DUPLICATE_VECTOR_KEYS_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT key, count(*) AS lines, count(DISTINCT vec) AS distinct_vectors FROM clean GROUP BY key HAVING count(*) >= 2
+"""
+
+VALIDATE_VECTOR_SHARDS_SQL = f"""
+WITH split_lines AS (SELECT file, line_no, line, string_split(line, chr(9)) AS f FROM vector_lines),
+r AS (
+  SELECT file, line_no, line,
+    CASE
+      WHEN len(f) < 3 THEN 'field_count'
+      WHEN NOT regexp_full_match(f[2], '[0-9]+') THEN 'bad_count'
+      WHEN len(list_filter(list_slice(f, 3, len(f)), lambda x: NOT (regexp_full_match(x, '{_DECIMAL}')
+            AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false)))) > 0 THEN 'bad_number'
+      WHEN len(f) - 2 <> 32 THEN 'width'
+      WHEN len(list_filter(list_slice(f, 3, len(f)), lambda x: TRY_CAST(x AS DOUBLE) <> 0)) = 0 THEN 'zero_vector'
+    END AS reason
+  FROM split_lines
+)
+SELECT file, line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
+COSINE_ASSIGN_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT file, line_no, cluster, dist FROM labelled
+"""
+
+COSINE_ERROR_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT count(*) AS n, coalesce(sum(dist), 0) AS error FROM labelled
+"""
+
+CENTROID_UPDATE_SQL = f"""
+WITH {CLEAN_VECTORS_CTE},
+members AS (SELECT l.cluster, u.unit FROM labelled l JOIN units u USING (file, line_no)),
+expanded AS (SELECT cluster, generate_subscripts(unit, 1) AS j, unnest(unit) AS x FROM members),
+means AS (SELECT cluster, j, avg(x) AS m FROM expanded GROUP BY cluster, j),
+norms AS (SELECT cluster, sqrt(sum(m * m)) AS norm FROM means GROUP BY cluster),
+sizes AS (SELECT cluster, count(*) AS n FROM members GROUP BY cluster)
+SELECT s.cluster, s.n,
+       CASE WHEN nm.norm > 0 THEN list(me.m / nm.norm ORDER BY me.j) ELSE any_value(c.centre) END AS centroid
+FROM sizes s JOIN means me USING (cluster) JOIN norms nm USING (cluster) JOIN ucentres c ON c.c = s.cluster
+GROUP BY s.cluster, s.n, nm.norm
+"""
+
+CLUSTER_REPORT_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT file, line_no, key AS site, num, cluster FROM labelled
+"""
+
+CLUSTER_SIZES_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT cluster, count(*) AS members, sum(num) AS total_num FROM labelled GROUP BY cluster
+"""
+
+CLUSTER_EXEMPLARS_SQL = f"""
+WITH {CLEAN_VECTORS_CTE},
+ranked AS (
+  SELECT cluster, file, line_no, key AS site, 1 - dist AS cosine,
+         row_number() OVER (PARTITION BY cluster ORDER BY 1 - dist DESC, file, line_no) AS rank
+  FROM labelled
+)
+SELECT cluster, CAST(rank AS INTEGER) AS rank, file, line_no, site, cosine FROM ranked WHERE rank <= 5
+"""
+
+CLUSTER_SITE_CATEGORIES_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT l.cluster, c.category, count(*) AS rows, count(DISTINCT l.key) AS sites
+FROM labelled l JOIN site_catalog c ON l.key = c.site GROUP BY l.cluster, c.category
+"""
+
+IP_CLUSTER_PROFILE_SQL = f"""
+WITH {CLEAN_VECTORS_CTE}
+SELECT v.ip, l.cluster, count(*) AS visits
+FROM visits v JOIN labelled l ON v.site = l.key WHERE v.ip IS NOT NULL GROUP BY v.ip, l.cluster
+"""
+
+_EUCLID_CTE = f"""
+{CLEAN_VECTORS_CTE},
+ecentres AS (
+  SELECT row_number() OVER (ORDER BY file, line_no) - 1 AS c, vec AS centre FROM clean ORDER BY file, line_no LIMIT 20
+),
+e_pairs AS (
+  SELECT v.file, v.line_no, c.c,
+         list_sum(list_transform(list_zip(v.vec, c.centre), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS sq_dist
+  FROM clean v, ecentres c
+),
+elabelled AS (
+  SELECT file, line_no, CAST(c AS INTEGER) AS cluster, sq_dist
+  FROM (SELECT *, row_number() OVER (PARTITION BY file, line_no ORDER BY sq_dist, c) AS r FROM e_pairs) WHERE r = 1
+)"""
+
+KMEANS_ASSIGN_SQL = f"""
+WITH {_EUCLID_CTE}
+SELECT file, line_no, cluster, sq_dist FROM elabelled
+"""
+
+KMEANS_WSSSE_SQL = f"""
+WITH {_EUCLID_CTE}
+SELECT count(*) AS n, coalesce(sum(sq_dist), 0) AS wssse FROM elabelled
+"""

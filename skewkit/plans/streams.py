@@ -50,3 +50,35 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str, out: str | None = No
     return sv.dedup_visits(spark, _source(data_dir), out or job_dir(spark, "stream_dedup")).select(
         "visit_id", "ip", "site", "seen_at", "received_at", "bytes", "agent"
     )
+
+
+# Reference SQL (DuckDB): the final tables of the streams equal these batch answers.
+
+STREAM_HOT_SITES_SQL = """
+SELECT site, count(*) AS n FROM visits WHERE site IS NOT NULL GROUP BY site HAVING count(*) > 100000
+"""
+
+STREAM_PAIR_COUNTS_SQL = """
+SELECT ip, site, count(*) AS num FROM visits WHERE ip IS NOT NULL AND site IS NOT NULL GROUP BY ip, site
+"""
+
+STREAM_VISIT_ENRICHMENT_SQL = """
+SELECT v.site, v.visit_id, v.ip, v.seen_at, c.category, c.lang, c.listed_at
+FROM visits v JOIN site_catalog c ON v.site = c.site
+"""
+
+STREAM_HOURLY_SITE_VISITS_SQL = """
+SELECT site, date_trunc('hour', seen_at) AS window_start, count(*) AS visits
+FROM visits
+WHERE site IS NOT NULL AND received_at <= date_trunc('hour', seen_at) + INTERVAL 3 HOUR
+GROUP BY site, date_trunc('hour', seen_at)
+"""
+
+STREAM_PAIRS_TO_SHARDS_SQL = """
+SELECT v.visit_id, i.ip_id AS left_id, s.site_id AS right_id
+FROM visits v JOIN ip_dictionary i ON v.ip = i.ip JOIN site_dictionary s ON v.site = s.site
+"""
+
+STREAM_REPLAY_DEDUP_SQL = """
+SELECT DISTINCT visit_id, ip, site, seen_at, received_at, bytes, agent FROM visits
+"""

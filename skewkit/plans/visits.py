@@ -129,3 +129,32 @@ def approx_hot_sites(
     return sketches.approx_hot_keys(visits, "site", threshold, error).select(
         F.col("key").alias("site"), F.col("n_est").cast("bigint")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what the jobs above
+# return; the tests compare the jobs with it.
+
+HOT_SITES_SQL = """
+SELECT site, count(*) AS n FROM visits WHERE site IS NOT NULL GROUP BY site HAVING count(*) > 100000
+"""
+
+VISITS_CATALOG_JOIN_SQL = """
+SELECT v.site, v.visit_id, v.ip, v.seen_at, c.category, c.lang, c.listed_at
+FROM visits v JOIN site_catalog c ON v.site = c.site
+"""
+
+VISITS_CATALOG_JOIN_NULL_SAFE_SQL = """
+SELECT v.site, v.visit_id, v.ip, v.seen_at, c.category, c.lang, c.listed_at
+FROM visits v JOIN site_catalog c ON v.site IS NOT DISTINCT FROM c.site
+"""
+
+SITE_CATEGORY_VISITS_SQL = """
+SELECT c.category, count(*) AS visits FROM visits v JOIN site_catalog c ON v.site = c.site GROUP BY c.category
+"""
+
+REPLICATED_CATALOG_SQL = """
+WITH hot AS (SELECT site FROM visits WHERE site IS NOT NULL GROUP BY site HAVING count(*) > 100000)
+SELECT c.site, c.category, c.lang, c.listed_at,
+       unnest(CASE WHEN h.site IS NOT NULL THEN range(0, 1000) ELSE [0] END)::INTEGER AS salt
+FROM site_catalog c LEFT JOIN hot h ON c.site = h.site
+"""
