@@ -431,3 +431,52 @@ def pair_loss_eval(
     a = mean_pair_loss(spark, held, start, V, seed).withColumn("model", F.lit("start"))
     b = mean_pair_loss(spark, held, trained, V, seed).withColumn("model", F.lit("trained"))
     return a.unionByName(b).select("model", "pairs", "batches", "mean_loss")
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_UNIFORM = "(('0x' || substr(md5({text}), 1, 13))::BIGINT / pow(2, 52))"
+
+
+def _init_sql(width: int, seed: int = 0) -> str:
+    u = _UNIFORM.format(text=f"'{seed}:' || side || ':' || CAST(id AS VARCHAR) || ':' || CAST(j AS VARCHAR)")
+    return f"""
+WITH ids AS (SELECT 'left' AS side, ip_id AS id FROM ip_dictionary UNION ALL SELECT 'right', site_id FROM site_dictionary)
+SELECT side, id, list_transform(range(0, {width}), lambda j: CAST(0.1 * {u} - 0.05 AS FLOAT)) AS vec,
+       CASE WHEN side = 'right' THEN CAST(0 AS FLOAT) END AS bias
+FROM ids
+"""
+
+
+INIT_EMBEDDINGS_SQL = _init_sql(400)
+
+EMBEDDING_CHECKPOINT_SQL = f"""
+SELECT *, CAST(0 AS BIGINT) AS step FROM ({_init_sql(8)})
+"""
+
+KNOWN_BATCHES_CTE = """
+split_lines AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM pair_lines),
+known AS (
+  SELECT file, line_no, TRY_CAST(f[1] AS BIGINT) AS left_id, TRY_CAST(f[2] AS BIGINT) AS right_id
+  FROM split_lines
+  WHERE len(f) = 2 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')
+    AND TRY_CAST(f[1] AS BIGINT) IN (SELECT ip_id FROM ip_dictionary)
+    AND TRY_CAST(f[2] AS BIGINT) IN (SELECT site_id FROM site_dictionary)
+),
+batched AS (SELECT *, (row_number() OVER (PARTITION BY file ORDER BY line_no) - 1) // 64 AS batch FROM known)"""
+
+SAMPLE_NEGATIVES_SQL = f"""
+WITH {KNOWN_BATCHES_CTE},
+batches AS (SELECT DISTINCT file, batch FROM batched),
+vocab AS (SELECT count(*) AS v FROM site_dictionary),
+draws AS (
+  SELECT b.file, b.batch, t.k,
+         CAST(floor(exp({_UNIFORM.format(text="'0:' || b.file || ':' || CAST(b.batch AS VARCHAR) || ':' || CAST(t.k AS VARCHAR)")} * ln(vocab.v + 1))) - 1 AS BIGINT) AS c
+  FROM batches b, vocab, range(0, 512) t(k)
+),
+firsts AS (SELECT file, batch, c, min(k) AS k FROM draws GROUP BY file, batch, c),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file, batch ORDER BY k) AS r FROM firsts)
+SELECT s.file, s.batch, f.c AS neg, CAST(s.k + 1 AS INTEGER) AS draws
+FROM ranked s JOIN ranked f ON s.file = f.file AND s.batch = f.batch AND f.r <= 7
+WHERE s.r = 7
+"""
