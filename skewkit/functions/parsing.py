@@ -16,7 +16,10 @@ DIGITS_PATTERN = r"\A[0-9]+\z"
 # Optional minus sign, then ASCII digits.
 SIGNED_DIGITS_PATTERN = r"\A-?[0-9]+\z"
 # Optional sign, digits with an optional point (or a point and digits), optional exponent.
-DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The grammar is unambiguous and every quantifier possessive, so a failing match never
+# backtracks (a line of many numbers could otherwise take exponential time).
+NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+DECIMAL_PATTERN = r"\A" + NUMBER + r"\z"
 
 _POS_INF = float("inf")
 

@@ -34,8 +34,14 @@ def sq_distance(a: Column | str, b: Column | str) -> Column:
 
 
 def scale(a: Column | str, divisor: Column) -> Column:
-    """Divide every component by ``divisor``."""
-    return F.transform(_col(a), lambda x: x.cast("double") / divisor)
+    """Divide every component by ``divisor``.
+
+    The divisor enters as an ``array_repeat`` argument rather than inside the lambda: the
+    optimizer would otherwise inline its expression into the lambda and evaluate it once per
+    component.
+    """
+    arr = _col(a)
+    return F.zip_with(arr, F.array_repeat(divisor, F.size(arr)), lambda x, d: x.cast("double") / d)
 
 
 def unit_or_null(a: Column | str, norm: Column) -> Column:

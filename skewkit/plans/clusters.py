@@ -157,7 +157,7 @@ def spherical_sweep(
     Each K's centres are saved under ``out`` partitioned by K.
     """
     out = out or job_dir(spark, "spherical_sweep")
-    vecs = sv.with_unit(strict_vectors(spark, data_dir, files)).where(F.col("unit").isNotNull())
+    vecs = sv.with_unit(strict_vectors(spark, data_dir, files)).where(F.col("norm") > 0)
     results = sph.sweep(spark, vecs, grid, seed, out_path=f"{out}/centres")
     return sph.sweep_frame(spark, results)
 

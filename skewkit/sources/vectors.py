@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skewkit.functions.parsing import is_decimal, is_digits, tab_fields
+from skewkit.functions.parsing import NUMBER, is_digits, tab_fields
 from skewkit.functions.vectors import l2_norm, unit_or_null
 
 DEFAULT_WIDTH = 32
@@ -23,31 +23,44 @@ WIDTH = "width"
 ZERO_VECTOR = "zero_vector"
 
 
+# A line whose third and later fields are all finite-decimal syntax: any first field, any
+# second field (checked separately), then one or more tab-separated numbers.
+_NUMBERS_LINE = r"\A[^\t]*+\t[^\t]*+(?:\t" + NUMBER + r")++\z"
+_INF = float("inf")
+
+
 def _components(fields: Column) -> Column:
     n = F.size(fields)
     return F.when(n >= 3, F.slice(fields, 3, n - 2)).otherwise(F.array().cast("array<string>"))
 
 
 def parse_vector_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``key``, ``aux``, ``num``, ``comps`` (text), ``vec`` (doubles, null if any is bad),
-    ``n_fields`` and ``well_formed`` (three or more fields, digits second, every component a
-    finite decimal number)."""
+    """Add ``key``, ``aux``, ``num``, ``comps`` (text), ``vec`` (doubles, null unless every
+    component is a finite decimal number), ``n_fields`` and ``well_formed``.
+
+    Validity is one anchored regular expression over the whole line plus code-generated array
+    functions (``try_cast`` to ``array<double>``, ``array_max``/``array_min``), so the check
+    stays cheap even where the optimizer inlines it into several filters.
+    """
     fields = tab_fields(F.col(line_col))
     df = lines.withColumn("__f", fields)
-    comps = _components(F.col("__f"))
     df = df.select(
         "*",
         F.size("__f").alias("n_fields"),
         F.col("__f")[0].alias("key"),
         F.when(F.size("__f") >= 2, F.col("__f")[1]).alias("aux"),
-        comps.alias("comps"),
+        _components(F.col("__f")).alias("comps"),
     ).drop("__f")
-    ok_numbers = F.forall("comps", lambda x: is_decimal(x))
+    syntax = F.col(line_col).rlike(_NUMBERS_LINE)
+    cast = F.col("comps").try_cast("array<double>")
+    finite = (F.array_max(cast) < F.lit(_INF)) & (F.array_min(cast) > F.lit(-_INF))
+    ok_numbers = F.coalesce(syntax & finite, F.lit(False))
     well = (F.col("n_fields") >= 3) & F.coalesce(is_digits(F.col("aux")), F.lit(False)) & ok_numbers
     return df.select(
         "*",
+        ok_numbers.alias("numbers_ok"),
         well.alias("well_formed"),
-        F.when(ok_numbers, F.transform("comps", lambda x: x.try_cast("double"))).alias("vec"),
+        F.when(ok_numbers, cast).alias("vec"),
         F.col("aux").try_cast("bigint").alias("num"),
     )
 
@@ -57,12 +70,12 @@ def vector_reason(width: int | None = DEFAULT_WIDTH, reject_zero: bool = True) -
     r = (
         F.when(F.col("n_fields") < 3, F.lit(FIELD_COUNT))
         .when(~F.coalesce(is_digits(F.col("aux")), F.lit(False)), F.lit(BAD_COUNT))
-        .when(~F.forall("comps", lambda x: is_decimal(x)), F.lit(BAD_NUMBER))
+        .when(~F.col("numbers_ok"), F.lit(BAD_NUMBER))
     )
     if width is not None:
         r = r.when(F.size("comps") != F.lit(width), F.lit(WIDTH))
     if reject_zero:
-        r = r.when(F.forall("vec", lambda x: x == F.lit(0.0)), F.lit(ZERO_VECTOR))
+        r = r.when((F.array_max("vec") == F.lit(0.0)) & (F.array_min("vec") == F.lit(0.0)), F.lit(ZERO_VECTOR))
     return r
 
 
@@ -89,11 +102,7 @@ def with_unit(vectors: DataFrame, vec: str = "vec") -> DataFrame:
 
 def unit_vectors(lines: DataFrame, width: int = DEFAULT_WIDTH, keep=("file", "line_no")) -> DataFrame:
     """Clean, non-zero lines scaled to unit length: ``keep..., key, num, vec, unit``."""
-    return (
-        with_unit(clean_vectors(lines, width, allow_zero=False, keep=keep))
-        .where(F.col("unit").isNotNull())
-        .drop("norm")
-    )
+    return with_unit(clean_vectors(lines, width, allow_zero=False, keep=keep)).where(F.col("norm") > 0).drop("norm")
 
 
 def l2_normalize(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -116,7 +125,7 @@ def vector_profile(lines: DataFrame) -> DataFrame:
 def duplicate_vector_keys(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Keys on two or more clean lines, with how many distinct vectors they carry.
 
-    Vectors are compared by their text components, so equal text means an equal vector.
+    Vectors are compared as lists of doubles.
     """
     clean = flag_vector_lines(lines, width, reject_zero=False).where(F.col("reason").isNull())
     return (
