@@ -26,6 +26,8 @@ MAX_CENTRE_BYTES = 512 * 1024 * 1024
 # Upper bound on the elements of one temporary block (rows x centres x width) in the exact
 # squared-distance path.
 _BLOCK_ELEMS = 4_000_000
+# Centre matrices up to this many elements take the batch-independent (non-BLAS) dot product.
+_EXACT_ELEMS = 65_536
 
 
 def _check_centres(centres: np.ndarray) -> np.ndarray:
@@ -50,7 +52,10 @@ def nearest(X: np.ndarray, C: np.ndarray, ids: np.ndarray, metric: str) -> tuple
     if n == 0:
         return np.zeros(0, dtype=np.int64), np.zeros(0)
     if metric == COSINE:
-        dist = 1.0 - X @ C.T
+        # Small centre sets use a fixed-order sum per (row, centre), so a row's distances do
+        # not depend on which rows share its batch; large ones use the BLAS product.
+        dots = np.einsum("ij,kj->ik", X, C, optimize=False) if C.size <= _EXACT_ELEMS else X @ C.T
+        dist = 1.0 - dots
         j = np.argmin(dist, axis=1)
         return ids[j], dist[np.arange(n), j]
     if metric != SQEUCLIDEAN:

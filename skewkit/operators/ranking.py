@@ -7,9 +7,10 @@ table with one row per (task, group) gives each task's offset within the group;
 is its offset plus its index in the task. This is how ``zipWithIndex`` works, expressed with
 DataFrame operators.
 
-The numbered rows are checkpointed to the session's checkpoint folder before the offsets are
-taken: task ids of a shuffle read are not stable across two reads (adaptive execution may
-coalesce partitions differently for each), and a reliable checkpoint also cuts the lineage.
+The numbered rows are written once as a table under the session's checkpoint folder before the
+offsets are taken: task ids of a shuffle read are not stable across two reads (adaptive
+execution may coalesce partitions differently for each), the written table is computed once
+(an eager ``checkpoint()`` computes its input twice), and it cuts the lineage.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from skewkit.session import checkpoint_root
+from skewkit.session import job_dir
 
 
 def positions(
@@ -33,13 +34,13 @@ def positions(
     Rows with equal group and order values get distinct, consecutive positions in an
     unspecified order among themselves.
     """
-    checkpoint_root(df.sparkSession)
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = num_partitions or spark.sparkContext.defaultParallelism
     keys = [F.col(g) for g in group_cols] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ided = ranged.select(
-        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__id")
-    ).checkpoint(eager=True)
+    path = job_dir(spark, "positions")
+    ranged.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__id")).write.parquet(path)
+    ided = spark.read.parquet(path)
     stats = ided.groupBy("__pid", *group_cols).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0)))

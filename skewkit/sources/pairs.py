@@ -6,10 +6,10 @@ scans, the validator and the profile all share it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skewkit.functions.parsing import is_int64_digits, tab_fields
+from skewkit.functions.parsing import tab_fields
 
 FIELD_COUNT = "field_count"
 EMPTY_FIELD = "empty_field"
@@ -17,34 +17,46 @@ NOT_DIGITS = "not_digits"
 UNKNOWN_ID = "unknown_id"
 
 
+def _ids(line: Column, default_id: int | None) -> tuple[Column, Column, Column]:
+    """(usable, left_id, right_id) from cheap code-generated expressions: one anchored regular
+    expression over the whole line and ``substring_index`` for the two fields."""
+    digits = r"\A[0-9]++\t[0-9]++\z" if default_id is None else r"\A[0-9]*+\t[0-9]*+\z"
+    a, b = F.substring_index(line, "\t", 1), F.substring_index(line, "\t", -1)
+    if default_id is not None:
+        dflt = F.lit(str(default_id))
+        a = F.when(a == "", dflt).otherwise(a)
+        b = F.when(b == "", dflt).otherwise(b)
+    left, right = a.try_cast("bigint"), b.try_cast("bigint")
+    usable = F.coalesce(line.rlike(digits) & left.isNotNull() & right.isNotNull(), F.lit(False))
+    return usable, left, right
+
+
 def parse_pair_lines(lines: DataFrame, line_col: str = "line", default_id: int | None = None) -> DataFrame:
     """Add ``left_id``, ``right_id`` (null when unusable) and ``reason`` (null when usable).
 
     With ``default_id`` an empty field reads as that id instead of being an error.
     """
-    f = tab_fields(F.col(line_col))
-    a, b = f[0], F.when(F.size(f) == 2, f[1])
-    if default_id is not None:
-        dflt = F.lit(str(default_id))
-        a = F.when(a == "", dflt).otherwise(a)
-        b = F.when(b == "", dflt).otherwise(b)
+    line = F.col(line_col)
+    usable, left, right = _ids(line, default_id)
+    f = tab_fields(line)
     reason = (
-        F.when(F.size(f) != 2, F.lit(FIELD_COUNT))
-        .when((a == "") | (b == ""), F.lit(EMPTY_FIELD))
-        .when(~is_int64_digits(a) | ~is_int64_digits(b), F.lit(NOT_DIGITS))
+        F.when(usable, F.lit(None).cast("string"))
+        .when(F.size(f) != 2, F.lit(FIELD_COUNT))
+        .when(((f[0] == "") | (f[1] == "")) & F.lit(default_id is None), F.lit(EMPTY_FIELD))
+        .otherwise(F.lit(NOT_DIGITS))
     )
     return lines.select(
         "*",
-        F.when(reason.isNull(), a.try_cast("bigint")).alias("left_id"),
-        F.when(reason.isNull(), b.try_cast("bigint")).alias("right_id"),
+        F.when(usable, left).alias("left_id"),
+        F.when(usable, right).alias("right_id"),
         reason.alias("reason"),
     )
 
 
-def usable_pairs(lines: DataFrame, keep=("file", "line_no"), default_id: int | None = None) -> DataFrame:
-    """Usable lines only: ``keep..., left_id, right_id``."""
-    p = parse_pair_lines(lines, default_id=default_id)
-    return p.where(F.col("reason").isNull()).select(*keep, "left_id", "right_id")
+def usable_pairs(lines: DataFrame, keep=("file", "line_no"), default_id: int | None = None, line_col: str = "line") -> DataFrame:
+    """Usable lines only: ``keep..., left_id, right_id`` (no reasons computed)."""
+    usable, left, right = _ids(F.col(line_col), default_id)
+    return lines.where(usable).select(*keep, left.alias("left_id"), right.alias("right_id"))
 
 
 def require_well_formed(parsed: DataFrame, what: str = "pair") -> None:

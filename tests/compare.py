@@ -30,7 +30,9 @@ def _canon(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.{digits}g}") if v != 0 else 0.0
+        if abs(v) < 1e-9:
+            return 0.0
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
