@@ -161,15 +161,18 @@ def score_pairs(spark: SparkSession, data_dir: str, table: DataFrame, out: str |
     """
     out = out or job_dir(spark, "score_pairs")
     visits = read_table(spark, data_dir, "visits").select("ip", "site").where(F.col("ip").isNotNull() & F.col("site").isNotNull())
-    counts = visits.groupBy("ip", "site").agg(F.count(F.lit(1)).alias("num"))
+    counts = visits.groupBy("ip", "site").agg(F.count(F.lit(1)).alias("num")).persist(StorageLevel.MEMORY_AND_DISK)
     ipd = read_table(spark, data_dir, "ip_dictionary").select("ip", F.col("ip_id").alias("lid"))
     sited = read_table(spark, data_dir, "site_dictionary").select("site", F.col("site_id").alias("rid"))
-    enc, _ = skew.skew_join(counts, ipd, "ip", salts=salts)
-    enc, _ = skew.skew_join(enc, sited, "site", salts=salts)
+    hot_ip = skew.find_hot_set(counts, "ip")
+    hot_site = skew.find_hot_set(counts, "site")
+    enc, _ = skew.skew_join(counts, ipd, "ip", salts=salts, hot=hot_ip)
+    enc, _ = skew.skew_join(enc, sited, "site", salts=salts, hot=hot_site)
+    enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
     lt = table.where(F.col("side") == "left").select(F.col("id").alias("lid"), F.col("vec").alias("u"))
     rt = table.where(F.col("side") == "right").select(F.col("id").alias("rid"), F.col("vec").alias("w"))
-    enc, _ = skew.skew_join(enc, lt, "lid", salts=salts)
-    enc, _ = skew.skew_join(enc, rt, "rid", salts=salts)
+    enc, _ = skew.skew_join(enc, lt, "lid", salts=salts, hot=skew.find_hot_set(enc, "lid"))
+    enc, _ = skew.skew_join(enc, rt, "rid", salts=salts, hot=skew.find_hot_set(enc, "rid"))
     scored = enc.select("ip", "site", F.col("num").cast("bigint"), dot("u", "w").alias("dot"))
     scored.write.mode("overwrite").parquet(f"{out}/table")
     result = spark.read.parquet(f"{out}/table")
