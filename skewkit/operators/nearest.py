@@ -189,3 +189,85 @@ def _arrow_type(t: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(t)
+
+
+def multi_partial_sums(
+    spark: SparkSession,
+    vectors: DataFrame,
+    models: dict[int, np.ndarray],
+    vec_col: str,
+    metric: str = COSINE,
+) -> DataFrame:
+    """:func:`partial_sums` for several centre sets in one pass over the data.
+
+    ``models`` maps a model id to its K x d centres; rows are ``(model, cluster, pos, v)``.
+    Every task labels each of its batches against every model, so fitting many K costs one
+    scan per iteration instead of one per model.
+    """
+    prepared = {}
+    total = 0
+    for m, C in models.items():
+        C = _check_centres(C)
+        total += C.nbytes
+        prepared[m] = _distinct_first(C) + (C.shape[0],)
+    if total > MAX_CENTRE_BYTES:
+        raise ValueError(f"centre matrices of {total} bytes exceed the broadcast bound")
+    d = next(iter(models.values())).shape[1]
+    bc = spark.sparkContext.broadcast(prepared)
+    schema = T.StructType(
+        [
+            T.StructField("model", T.IntegerType(), False),
+            T.StructField("cluster", T.IntegerType(), False),
+            T.StructField("pos", T.IntegerType(), False),
+            T.StructField("v", T.DoubleType(), False),
+        ]
+    )
+    arrow_schema = pa.schema(
+        [
+            pa.field("model", pa.int32(), False),
+            pa.field("cluster", pa.int32(), False),
+            pa.field("pos", pa.int32(), False),
+            pa.field("v", pa.float64(), False),
+        ]
+    )
+
+    def run(batches):
+        models_ = bc.value
+        acc = {m: (np.zeros((k, d)), np.zeros(k, dtype=np.int64), np.zeros(k)) for m, (_, _, k) in models_.items()}
+        for b in batches:
+            X = _matrix(b.column(vec_col), d)
+            for m, (Uc, ids, k) in models_.items():
+                lab, dist = nearest(X, Uc, ids, metric)
+                sums, counts, dists = acc[m]
+                np.add.at(sums, lab, X)
+                counts += np.bincount(lab, minlength=k)
+                dists += np.bincount(lab, weights=dist, minlength=k)
+        for m, (sums, counts, dists) in acc.items():
+            nz = np.nonzero(counts)[0]
+            if not nz.size:
+                continue
+            block = np.hstack([dists[nz, None], counts[nz, None].astype(np.float64), sums[nz]])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(nz.size * (d + 2), m, dtype=np.int32)),
+                    pa.array(np.repeat(nz.astype(np.int32), d + 2)),
+                    pa.array(np.tile(np.arange(-2, d, dtype=np.int32), nz.size)),
+                    pa.array(block.ravel()),
+                ],
+                schema=arrow_schema,
+            )
+
+    return vectors.select(vec_col).mapInArrow(run, schema)
+
+
+def collect_multi_totals(partials: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per model: ``(ids, counts, sums, dists)`` of its non-empty clusters, ordered by id."""
+    pdf = partials.groupBy("model", "cluster", "pos").agg(F.sum("v").alias("v")).toPandas()
+    out = {}
+    for m, part in pdf.groupby("model"):
+        ids = np.unique(part["cluster"].to_numpy(np.int64))
+        d = int(part["pos"].max()) + 1
+        grid = np.zeros((ids.size, d + 2))
+        grid[np.searchsorted(ids, part["cluster"].to_numpy(np.int64)), part["pos"].to_numpy(np.int64) + 2] = part["v"].to_numpy()
+        out[int(m)] = (ids, np.rint(grid[:, 1]).astype(np.int64), grid[:, 2:], grid[:, 0])
+    return out

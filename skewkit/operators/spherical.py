@@ -174,6 +174,78 @@ def cosine_error(spark: SparkSession, units: DataFrame, centres: np.ndarray, vec
     return labelled.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("dist"), F.lit(0.0)).alias("error"))
 
 
+# Bytes of centres broadcast together in one wave of a sweep.
+SWEEP_WAVE_BYTES = 128 * 1024 * 1024
+
+
+def _waves(grid, width: int) -> list[list[int]]:
+    """Split the grid into waves whose centre matrices fit ``SWEEP_WAVE_BYTES`` together."""
+    waves, cur, size = [], [], 0
+    for k in grid:
+        b = k * width * 8
+        if cur and size + b > SWEEP_WAVE_BYTES:
+            waves.append(cur)
+            cur, size = [], 0
+        cur.append(k)
+        size += b
+    if cur:
+        waves.append(cur)
+    return waves
+
+
+def fit_many(
+    spark: SparkSession,
+    data: DataFrame,
+    starts: dict[int, np.ndarray],
+    max_iter: int = DEFAULT_MAX_ITER,
+    tol: float = DEFAULT_TOL,
+    vec_col: str = "unit",
+) -> dict[int, FitResult]:
+    """Fit one spherical model per start matrix, all updated in the same data passes.
+
+    Each model follows exactly the steps of :func:`spherical_fit`; a model leaves the active
+    set when it converges or reaches ``max_iter``. Every pass labels the data against all
+    active models at once, so the number of passes is that of the slowest model, not the sum.
+    """
+    t0 = time.time()
+    state = {m: (np.asarray(C, dtype=np.float64), np.arange(C.shape[0])) for m, C in starts.items()}
+    iterations = {m: 0 for m in starts}
+    history: dict[int, list[float]] = {m: [] for m in starts}
+    active = set(starts)
+    while active:
+        totals = nearest.collect_multi_totals(
+            nearest.multi_partial_sums(spark, data, {m: state[m][0] for m in active}, vec_col)
+        )
+        for m in list(active):
+            C, ids = state[m]
+            pos, n, sums, dists = totals.get(m, (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros((0, C.shape[1])), np.zeros(0)))
+            means = sums / n[:, None] if pos.size else sums
+            norms = np.linalg.norm(means, axis=1) if pos.size else np.zeros(0)
+            new = C[pos].copy()
+            ok = norms > 0
+            new[ok] = means[ok] / norms[ok, None]
+            history[m].append(float(dists.sum()))
+            iterations[m] += 1
+            moved = 1.0 - np.einsum("ij,ij->i", new, C[pos])
+            state[m] = (new, ids[pos])
+            if new.shape[0] == 0 or np.all(moved <= tol) or iterations[m] >= max_iter:
+                active.discard(m)
+    finals = nearest.collect_multi_totals(
+        nearest.multi_partial_sums(spark, data, {m: C for m, (C, _) in state.items() if C.shape[0]}, vec_col)
+    )
+    seconds = time.time() - t0
+    out = {}
+    for m, (C, _) in state.items():
+        n = np.zeros(C.shape[0], dtype=np.int64)
+        err = 0.0
+        if m in finals:
+            pos, cnt, _, dists = finals[m]
+            n[pos] = cnt
+            err = float(dists.sum())
+        out[m] = FitResult(k=int(starts[m].shape[0]), centres=C, n=n, iterations=iterations[m], error=err, seconds=seconds, history=history[m])
+    return out
+
+
 def sweep(
     spark: SparkSession,
     units: DataFrame,
@@ -184,20 +256,23 @@ def sweep(
     out_path: str | None = None,
     vec_col: str = "unit",
 ) -> list[FitResult]:
-    """Fit each K of ``grid`` on one persisted copy of the vectors; save each K's centres."""
+    """Fit each K of ``grid`` on one persisted copy of the vectors; save each K's centres.
+
+    The grid is fitted in waves of models whose centres fit one broadcast together; a wave
+    shares its data passes. ``seconds`` of a result is the wall time of its wave.
+    """
     data = spread(units.select(vec_col), spark).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         width = len(data.first()[0])
         results = []
-        for k in grid:
-            res = spherical_fit(
-                spark, data, start=random_unit_start(k, width, seed + k), max_iter=max_iter, tol=tol,
-                vec_col=vec_col, persist=False,
-            )
-            res.k = k
-            if out_path:
-                save_centres(res.frame(spark, with_k=True).drop("iterations"), out_path)
-            results.append(res)
+        for wave in _waves(grid, width):
+            fits = fit_many(spark, data, {k: random_unit_start(k, width, seed + k) for k in wave}, max_iter, tol, vec_col)
+            results.extend(fits[k] for k in wave)
+        if out_path:
+            rows = [
+                (r.k, i, [float(x) for x in c], int(m)) for r in results for i, (c, m) in enumerate(zip(r.centres, r.n))
+            ]
+            save_centres(spark.createDataFrame(rows, CENTRE_SCHEMA), out_path)
         return results
     finally:
         data.unpersist()
