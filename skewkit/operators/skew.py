@@ -203,7 +203,7 @@ def skew_join(
 
 
 def plain_join(left: DataFrame, right: DataFrame, keys: str | list[str], null_safe: bool = False) -> DataFrame:
-    """The reference semantics of :func:`skew_join` as one plain join."""
+    """What :func:`skew_join` returns, computed as one plain join (for tests and comparisons)."""
     ks = _keys(keys)
     rcols = [c for c in right.columns if c not in ks]
     r = right.select(*[F.col(k).alias(f"__rk_{k}") for k in ks], *rcols)

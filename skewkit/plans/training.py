@@ -332,6 +332,7 @@ def train_sharded(
     workers: int = 10,
     seed: int = 0,
     out: str | None = None,
+    chunk_pairs: int = 16_384,
 ) -> DataFrame:
     """Learn address and site vectors with independent workers: side, id, vec, bias.
 
@@ -342,7 +343,7 @@ def train_sharded(
     out = out or job_dir(spark, "train_sharded")
     pairs = _strict_pairs(spark, data_dir, files, None)
     start = init_embeddings(spark, data_dir, seed, width)
-    return train_pairs(spark, pairs, start, vocabulary_size(spark, data_dir), out, batch_size, workers, seed=seed)
+    return train_pairs(spark, pairs, start, vocabulary_size(spark, data_dir), out, batch_size, workers, chunk_pairs, seed=seed)
 
 
 def train_lockstep(
