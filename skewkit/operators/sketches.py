@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TOTAL = "__total__"
-
-
 def _prune(values: np.ndarray, k: int) -> float:
     """The (k+1)-th largest value, or 0 when there are at most k."""
     if values.size <= k:
@@ -36,23 +33,26 @@ def misra_gries(df: DataFrame, key: str, k: int) -> tuple[DataFrame, DataFrame]:
     )
 
     def run(batches):
-        counts: dict = {}
-        total = 0
+        parts, total = [], 0
         for b in batches:
             col = b.column(0)
             col = col.filter(pc.is_valid(col))
             total += len(col)
-            vc = pc.value_counts(col)
-            for v, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                counts[v] = counts.get(v, 0) + c
-        keys = list(counts)
-        vals = np.fromiter((counts[x] for x in keys), dtype=np.int64, count=len(keys))
+            if len(col):
+                vc = pc.value_counts(col)
+                parts.append(pa.table({"key": vc.field("values"), "c": vc.field("counts")}))
+        if parts:
+            merged = pa.concat_tables(parts).group_by("key").aggregate([("c", "sum")])
+            keys = merged.column("key").combine_chunks().cast(pa.string())
+            vals = merged.column("c_sum").to_numpy()
+        else:
+            keys, vals = pa.array([], pa.string()), np.zeros(0, dtype=np.int64)
         thr = _prune(vals.astype(np.float64), k)
         keep = vals > thr
-        out_keys = [x for x, m in zip(keys, keep) if m] + [None]
-        out_c = np.concatenate([vals[keep] - int(thr), [total]])
-        flags = [False] * int(keep.sum()) + [True]
-        yield pa.RecordBatch.from_arrays([pa.array(out_keys, pa.string()), pa.array(out_c, pa.int64()), pa.array(flags)], names=["key", "c", "is_total"])
+        out_keys = pa.concat_arrays([keys.filter(pa.array(keep)), pa.array([None], pa.string())])
+        out_c = np.concatenate([vals[keep] - int(thr), [total]]).astype(np.int64)
+        flags = np.concatenate([np.zeros(int(keep.sum()), dtype=bool), [True]])
+        yield pa.RecordBatch.from_arrays([out_keys, pa.array(out_c, pa.int64()), pa.array(flags)], names=["key", "c", "is_total"])
 
     partial = df.select(F.col(key).cast("string")).mapInArrow(run, schema)
     return partial, schema
