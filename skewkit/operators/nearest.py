@@ -40,10 +40,16 @@ def _check_centres(centres: np.ndarray) -> np.ndarray:
 
 
 def _distinct_first(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct centres in order of first occurrence, and their original ids."""
-    _, first = np.unique(centres, axis=0, return_index=True)
+    """Distinct centres in order of first occurrence, and their original ids.
+
+    Rows are compared as raw bytes (one opaque value per row), which is much faster than a
+    row-wise lexicographic sort of a large matrix.
+    """
+    c = np.ascontiguousarray(centres)
+    rows = c.view(np.dtype((np.void, c.dtype.itemsize * c.shape[1]))).ravel()
+    _, first = np.unique(rows, return_index=True)
     first = np.sort(first)
-    return centres[first], first
+    return c[first], first
 
 
 def nearest(X: np.ndarray, C: np.ndarray, ids: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
@@ -119,76 +125,24 @@ def assign(
     return vectors.select(*keep, vec_col).mapInArrow(run, schema)
 
 
-def partial_sums(
-    spark: SparkSession,
-    vectors: DataFrame,
-    centres: np.ndarray,
-    vec_col: str,
-    metric: str = COSINE,
-) -> DataFrame:
-    """Per-task partial sums of the vectors nearest each centre, in long form.
-
-    Rows are ``(cluster, pos, v)``: ``pos`` 0..d-1 carries the component sums, ``pos = -1`` the
-    member count and ``pos = -2`` the summed distance. One pass therefore gives both a Lloyd
-    update and the cost at the current centres, and one shuffle reduces it.
-    """
-    C = _check_centres(centres)
-    U, first = _distinct_first(C)
-    k, d = C.shape
-    bc = spark.sparkContext.broadcast((U, first))
-    schema = T.StructType(
-        [
-            T.StructField("cluster", T.IntegerType(), False),
-            T.StructField("pos", T.IntegerType(), False),
-            T.StructField("v", T.DoubleType(), False),
-        ]
-    )
-    arrow_schema = pa.schema(
-        [pa.field("cluster", pa.int32(), False), pa.field("pos", pa.int32(), False), pa.field("v", pa.float64(), False)]
-    )
-
-    def run(batches):
-        Uc, ids = bc.value
-        sums = np.zeros((k, d))
-        counts = np.zeros(k, dtype=np.int64)
-        dists = np.zeros(k)
-        for b in batches:
-            X = _matrix(b.column(vec_col), d)
-            lab, dist = nearest(X, Uc, ids, metric)
-            np.add.at(sums, lab, X)
-            counts += np.bincount(lab, minlength=k)
-            dists += np.bincount(lab, weights=dist, minlength=k)
-        nz = np.nonzero(counts)[0]
-        if nz.size:
-            block = np.hstack([dists[nz, None], counts[nz, None].astype(np.float64), sums[nz]])
-            clusters = np.repeat(nz.astype(np.int32), d + 2)
-            pos = np.tile(np.arange(-2, d, dtype=np.int32), nz.size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(clusters), pa.array(pos), pa.array(block.ravel())], schema=arrow_schema
-            )
-
-    return vectors.select(vec_col).mapInArrow(run, schema)
-
-
-def collect_totals(partials: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(ids, counts, sums, dists)`` of the non-empty clusters, ordered by id.
-
-    One shuffle sums the long-form partials; at most K x (d + 2) values reach the driver.
-    """
-    pdf = partials.groupBy("cluster", "pos").agg(F.sum("v").alias("v")).toPandas()
-    if pdf.empty:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0)
-    ids = np.unique(pdf["cluster"].to_numpy(np.int64))
-    d = int(pdf["pos"].max()) + 1
-    grid = np.zeros((ids.size, d + 2))
-    grid[np.searchsorted(ids, pdf["cluster"].to_numpy(np.int64)), pdf["pos"].to_numpy(np.int64) + 2] = pdf["v"].to_numpy()
-    return ids, np.rint(grid[:, 1]).astype(np.int64), grid[:, 2:], grid[:, 0]
-
-
-def _arrow_type(t: T.DataType) -> pa.DataType:
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    return to_arrow_type(t)
+_PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.IntegerType(), False),
+        T.StructField("cluster", T.IntegerType(), False),
+        T.StructField("n", T.LongType(), False),
+        T.StructField("dist", T.DoubleType(), False),
+        T.StructField("s", T.ArrayType(T.DoubleType(), False), False),
+    ]
+)
+_PARTIAL_ARROW = pa.schema(
+    [
+        pa.field("model", pa.int32(), False),
+        pa.field("cluster", pa.int32(), False),
+        pa.field("n", pa.int64(), False),
+        pa.field("dist", pa.float64(), False),
+        pa.field("s", pa.list_(pa.field("element", pa.float64(), False)), False),
+    ]
+)
 
 
 def multi_partial_sums(
@@ -198,11 +152,13 @@ def multi_partial_sums(
     vec_col: str,
     metric: str = COSINE,
 ) -> DataFrame:
-    """:func:`partial_sums` for several centre sets in one pass over the data.
+    """Per-task partial sums of the vectors nearest each centre, for several centre sets in
+    one pass over the data.
 
-    ``models`` maps a model id to its K x d centres; rows are ``(model, cluster, pos, v)``.
-    Every task labels each of its batches against every model, so fitting many K costs one
-    scan per iteration instead of one per model.
+    ``models`` maps a model id to its K x d centres. Each task labels its batches against
+    every model and emits one row per (model, non-empty cluster): ``model, cluster, n, dist,
+    s`` with the member count, summed distance and component sums, so one pass gives both a
+    Lloyd update and the cost at the current centres for every model.
     """
     prepared = {}
     total = 0
@@ -214,22 +170,6 @@ def multi_partial_sums(
         raise ValueError(f"centre matrices of {total} bytes exceed the broadcast bound")
     d = next(iter(models.values())).shape[1]
     bc = spark.sparkContext.broadcast(prepared)
-    schema = T.StructType(
-        [
-            T.StructField("model", T.IntegerType(), False),
-            T.StructField("cluster", T.IntegerType(), False),
-            T.StructField("pos", T.IntegerType(), False),
-            T.StructField("v", T.DoubleType(), False),
-        ]
-    )
-    arrow_schema = pa.schema(
-        [
-            pa.field("model", pa.int32(), False),
-            pa.field("cluster", pa.int32(), False),
-            pa.field("pos", pa.int32(), False),
-            pa.field("v", pa.float64(), False),
-        ]
-    )
 
     def run(batches):
         models_ = bc.value
@@ -246,28 +186,67 @@ def multi_partial_sums(
             nz = np.nonzero(counts)[0]
             if not nz.size:
                 continue
-            block = np.hstack([dists[nz, None], counts[nz, None].astype(np.float64), sums[nz]])
+            s_arr = pa.FixedSizeListArray.from_arrays(pa.array(sums[nz].ravel()), d).cast(_PARTIAL_ARROW.field("s").type)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(nz.size * (d + 2), m, dtype=np.int32)),
-                    pa.array(np.repeat(nz.astype(np.int32), d + 2)),
-                    pa.array(np.tile(np.arange(-2, d, dtype=np.int32), nz.size)),
-                    pa.array(block.ravel()),
+                    pa.array(np.full(nz.size, m, dtype=np.int32)),
+                    pa.array(nz.astype(np.int32)),
+                    pa.array(counts[nz]),
+                    pa.array(dists[nz]),
+                    s_arr,
                 ],
-                schema=arrow_schema,
+                schema=_PARTIAL_ARROW,
             )
 
-    return vectors.select(vec_col).mapInArrow(run, schema)
+    return vectors.select(vec_col).mapInArrow(run, _PARTIAL_SCHEMA)
+
+
+def partial_sums(
+    spark: SparkSession,
+    vectors: DataFrame,
+    centres: np.ndarray,
+    vec_col: str,
+    metric: str = COSINE,
+) -> DataFrame:
+    """:func:`multi_partial_sums` for one centre set (model id 0)."""
+    return multi_partial_sums(spark, vectors, {0: centres}, vec_col, metric)
 
 
 def collect_multi_totals(partials: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per model: ``(ids, counts, sums, dists)`` of its non-empty clusters, ordered by id."""
-    pdf = partials.groupBy("model", "cluster", "pos").agg(F.sum("v").alias("v")).toPandas()
+    """Per model: ``(ids, counts, sums, dists)`` of its non-empty clusters, ordered by id.
+
+    Partial rows are reduced per (model, cluster) by MLlib's ``Summarizer``, a partially
+    aggregated vector sum, so only one row per cluster (K x d values per model) reaches the
+    driver.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    totals = partials.groupBy("model", "cluster").agg(
+        F.sum("n").alias("n"),
+        F.sum("dist").alias("dist"),
+        vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s"),
+    )
+    pdf = totals.toPandas()
     out = {}
     for m, part in pdf.groupby("model"):
-        ids = np.unique(part["cluster"].to_numpy(np.int64))
-        d = int(part["pos"].max()) + 1
-        grid = np.zeros((ids.size, d + 2))
-        grid[np.searchsorted(ids, part["cluster"].to_numpy(np.int64)), part["pos"].to_numpy(np.int64) + 2] = part["v"].to_numpy()
-        out[int(m)] = (ids, np.rint(grid[:, 1]).astype(np.int64), grid[:, 2:], grid[:, 0])
+        part = part.sort_values("cluster")
+        sums = np.vstack([np.asarray(v, dtype=np.float64) for v in part["s"]])
+        out[int(m)] = (part["cluster"].to_numpy(np.int64), part["n"].to_numpy(np.int64), sums, part["dist"].to_numpy(np.float64))
     return out
+
+
+def collect_totals(partials: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(ids, counts, sums, dists)`` of the non-empty clusters of one model, ordered by id."""
+    got = collect_multi_totals(partials)
+    if 0 not in got:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0)
+    return got[0]
+
+
+def _arrow_type(t: T.DataType) -> pa.DataType:
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    return to_arrow_type(t)
+
+
