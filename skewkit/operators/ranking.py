@@ -48,3 +48,4 @@ def positions(
     return joined.withColumn(pos_col, F.col("__off") + F.col("__id") - F.col("__first")).drop(
         "__pid", "__id", "__first", "__off"
     )
+
