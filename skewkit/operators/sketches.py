@@ -64,8 +64,13 @@ def approx_hot_keys(df: DataFrame, key: str, threshold: int, error: float = 1e-4
     Guarantees, with N the number of non-null keys: every key with more than ``threshold``
     rows is reported; no key with at most ``threshold - error * N`` rows is; every estimate
     lies in ``[n - error * N, n]``.
+
+    A key left out of the summary has at most ``N / (k + 1)`` rows, so the counter budget is
+    ``k = max(1/error, N/threshold)``: the first term bounds the error, the second keeps every
+    key above the threshold in the summary. N comes from one count of the key column.
     """
-    k = max(1, math.ceil(1.0 / error))
+    N0 = df.where(F.col(key).isNotNull()).count()
+    k = max(1, math.ceil(1.0 / error), math.ceil(N0 / max(threshold, 1)))
     partial, _ = misra_gries(df, key, k)
     merged = partial.groupBy("key", "is_total").agg(F.sum("c").alias("c")).persist()
     N = merged.where("is_total").agg(F.sum("c")).first()[0] or 0
