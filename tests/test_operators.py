@@ -295,3 +295,28 @@ def test_norm_quantiles_rank_error(spark):
         rank = (vals <= r["value"]).sum()
         assert abs(rank - r["q"] * len(vals)) <= 0.001 * len(vals) + 1
         assert r["value"] in set(vals)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])), min_size=1, max_size=40),
+    rrows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])), min_size=1, max_size=8),
+    threshold=st.integers(0, 8),
+    salts=st.integers(1, 5),
+    null_safe=st.booleans(),
+)
+def test_skew_join_composite_keys(spark, rows, rrows, threshold, salts, null_safe):
+    left = spark.createDataFrame([(a, b, str(i)) for i, (a, b) in enumerate(rows)], "k1 string, k2 int, v string")
+    right = spark.createDataFrame([(a, b, str(i)) for i, (a, b) in enumerate(rrows)], "k1 string, k2 int, w string")
+    got, _ = skew.skew_join(left, right, ["k1", "k2"], threshold, salts, null_safe)
+    want = skew.plain_join(left, right, ["k1", "k2"], null_safe)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_load_schema_forms():
+    js = '[{"name": "ip", "type": "STRING"}, {"name": "site", "type": "STRING"}, {"name": "num", "type": "INTEGER"}, {"name": "dot", "type": "FLOAT"}]'
+    assert loads.LoadSchema.parse(js).fields == loads.SCORED_PAIRS.fields
+    inline = loads.LoadSchema.parse("site:STRING,num:INTEGER,cluster:INTEGER", quote=False)
+    assert inline == loads.CLUSTER_REPORT
+    with pytest.raises(ValueError):
+        loads.LoadSchema.parse("a:DATE")
