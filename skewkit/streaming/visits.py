@@ -85,8 +85,13 @@ def running_counts(
     keys: list[str],
     out: str,
     count_col: str = "n",
+    after_batch=None,
 ) -> KeyedTable:
-    """Count rows per key while the stream runs; upsert changed counts into a keyed table."""
+    """Count rows per key while the stream runs; upsert changed counts into a keyed table.
+
+    ``after_batch(table, batch_id)`` runs after each micro-batch's upsert, to publish views of
+    the current table.
+    """
     table = KeyedTable(spark, f"{out}/table", keys)
     counts = stream.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))).groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_col)
@@ -94,6 +99,8 @@ def running_counts(
 
     def sink(df: DataFrame, batch_id: int) -> None:
         table.upsert(df, batch_id)
+        if after_batch is not None:
+            after_batch(table, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
     return table
@@ -102,9 +109,16 @@ def running_counts(
 def hot_sites(spark: SparkSession, source: str, out: str, threshold: int = DEFAULT_THRESHOLD, files_per_trigger=None) -> DataFrame:
     """Sites with more than ``threshold`` rows so far: site, n.
 
-    The keyed count table is current after every micro-batch; the hot set is read from it.
+    After every micro-batch the current hot set is published to ``out/hot`` (rewritten whole;
+    it holds at most rows / threshold sites), so readers see it advance with the stream.
     """
-    table = running_counts(spark, read_visits_stream(spark, source, files_per_trigger).select("site"), ["site"], out)
+
+    def publish(table: KeyedTable, batch_id: int) -> None:
+        current = table.latest()
+        current.where(F.col("n") > F.lit(threshold)).select("site", "n").write.mode("overwrite").parquet(f"{out}/hot")
+
+    stream = read_visits_stream(spark, source, files_per_trigger).select("site")
+    table = running_counts(spark, stream, ["site"], out, after_batch=publish)
     current = table.latest()
     if current is None:
         return spark.createDataFrame([], "site string, n bigint")
