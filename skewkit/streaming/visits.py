@@ -6,6 +6,7 @@ checkpoint folder, so a stopped job resumes where it left off without losing or
 * Running counts use Spark's stateful aggregation in update mode; each micro-batch upserts the
   changed counts into a keyed table (:class:`KeyedTable`), whose versions are written per batch
   id, so a replayed batch rewrites the same version instead of counting twice.
+* Windowed counts are emitted once per window by an append-mode aggregation with a watermark.
 * Appends go through the exactly-once file sink, or through per-batch folders named by batch id.
 * Redelivered rows are dropped with ``dropDuplicatesWithinWatermark``; copies of a row share
   their event time, so the state holds only the keys inside the watermark delay.
@@ -59,6 +60,22 @@ class KeyedTable:
             merged = prev.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
         embed.save_checkpoint(self.spark, self.path, batch_id, {"table": merged})
 
+    def add(self, delta: DataFrame, batch_id: int, value_cols: list[str]) -> None:
+        """Write version ``batch_id``: the newest earlier version plus ``delta`` (values added
+        key by key). Rewriting a version from the same batch gives the same table."""
+        earlier = [s for s in self._complete_ids() if s < batch_id]
+        if not earlier:
+            merged = delta
+        else:
+            prev = embed.load_checkpoint(self.spark, f"{self.path}/step={max(earlier):012d}", "table")
+            d = delta.select(*self.keys, *[F.col(v).alias(f"__d_{v}") for v in value_cols])
+            j = prev.join(d, self.keys, "full")
+            merged = j.select(
+                *self.keys,
+                *[(F.coalesce(F.col(v), F.lit(0)) + F.coalesce(F.col(f"__d_{v}"), F.lit(0))).alias(v) for v in value_cols],
+            )
+        embed.save_checkpoint(self.spark, self.path, batch_id, {"table": merged})
+
     def _complete_ids(self) -> list[int]:
         fs, p, jvm = embed._fs(self.spark, self.path)
         if not fs.exists(p):
@@ -144,34 +161,53 @@ def hourly_site_visits(
     ``allowed_lateness`` after their window ends; returns (site, window_start, visits) and the
     number of rows dropped as late.
 
-    In arrival order ``received_at`` never decreases, so a window is final once the stream has
-    passed its end plus the lateness. The aggregation is grouped by that closing time with a
-    watermark of three hours on it, which never drops a row the rule keeps and lets Spark drop
-    a window's state once it is final.
+    Two queries read the stream:
+
+    * Final windows: rows are grouped by (site, window, closing time) with a watermark of three
+      hours on the closing time, in append mode, so Spark emits each window exactly once, when
+      it can no longer change, to ``out/final``. In arrival order ``received_at`` never
+      decreases, so the watermark never drops a row the lateness rule keeps.
+    * Current counts: each micro-batch adds its window counts and its late-row count to keyed
+      tables (versions per batch id), which hold every window seen so far, final or not.
     """
-    stream = read_visits_stream(spark, source, files_per_trigger).where(F.col("site").isNotNull())
     start = F.date_trunc("hour", F.col("seen_at"))
     close = start + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowed_lateness}")
-    rows = stream.select("site", start.alias("window_start"), close.alias("close_at"), "received_at")
-    rows = rows.withColumn("late", F.col("received_at") > F.col("close_at"))
-    kept = rows.where(~F.col("late")).withWatermark("close_at", "3 hours")
-    counts = kept.groupBy("site", "window_start", "close_at").agg(F.count(F.lit(1)).alias("visits"))
-    table = KeyedTable(spark, f"{out}/table", ["site", "window_start"])
+
+    def shaped():
+        rows = read_visits_stream(spark, source, files_per_trigger).where(F.col("site").isNotNull())
+        return rows.select("site", start.alias("window_start"), close.alias("close_at"), "received_at").withColumn(
+            "late", F.col("received_at") > F.col("close_at")
+        )
+
+    final = (
+        shaped()
+        .where(~F.col("late"))
+        .withWatermark("close_at", "3 hours")
+        .groupBy("site", "window_start", "close_at")
+        .agg(F.count(F.lit(1)).alias("visits"))
+        .select("site", "window_start", "visits")
+    )
+    append_stream(final, f"{out}/final")
+
+    windows = KeyedTable(spark, f"{out}/table", ["site", "window_start"])
+    late = KeyedTable(spark, f"{out}/late", ["kind"])
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        table.upsert(df.select("site", "window_start", "visits"), batch_id)
+        df = df.persist()
+        counts = df.where(~F.col("late")).groupBy("site", "window_start").agg(F.count(F.lit(1)).alias("visits"))
+        windows.add(counts, batch_id, ["visits"])
+        dropped = df.where(F.col("late")).agg(F.count(F.lit(1)).alias("n")).select(F.lit("late").alias("kind"), "n")
+        late.add(dropped, batch_id, ["n"])
+        df.unpersist()
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    late_counts = running_counts(spark, read_visits_stream(spark, source, files_per_trigger).where(
-        F.col("site").isNotNull() & (F.col("received_at") > F.date_trunc("hour", F.col("seen_at")) + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowed_lateness}"))
-    ).select(F.lit("late").alias("kind")), ["kind"], f"{out}/late")
-    late = late_counts.latest()
-    dropped = int(late.first()["n"]) if late is not None and late.count() else 0
-    log.info("hourly_site_visits: %d rows dropped as too late", dropped)
-    current = table.latest()
+    _run(shaped().writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    late_now = late.latest()
+    dropped_total = int(late_now.first()["n"]) if late_now is not None and late_now.count() else 0
+    log.info("hourly_site_visits: %d rows dropped as too late", dropped_total)
+    current = windows.latest()
     if current is None:
         current = spark.createDataFrame([], "site string, window_start timestamp, visits bigint")
-    return current, dropped
+    return current.select("site", "window_start", F.col("visits").cast("bigint")), dropped_total
 
 
 def append_stream(df: DataFrame, out: str, fmt: str = "parquet") -> None:
