@@ -169,12 +169,15 @@ def score_pairs(spark: SparkSession, data_dir: str, table: DataFrame, out: str |
     enc, _ = skew.skew_join(counts, ipd, "ip", salts=salts, hot=hot_ip)
     enc, _ = skew.skew_join(enc, sited, "site", salts=salts, hot=hot_site)
     enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = enc
     lt = table.where(F.col("side") == "left").select(F.col("id").alias("lid"), F.col("vec").alias("u"))
     rt = table.where(F.col("side") == "right").select(F.col("id").alias("rid"), F.col("vec").alias("w"))
     enc, _ = skew.skew_join(enc, lt, "lid", salts=salts, hot=skew.find_hot_set(enc, "lid"))
     enc, _ = skew.skew_join(enc, rt, "rid", salts=salts, hot=skew.find_hot_set(enc, "rid"))
     scored = enc.select("ip", "site", F.col("num").cast("bigint"), dot("u", "w").alias("dot"))
     scored.write.mode("overwrite").parquet(f"{out}/table")
+    counts.unpersist()
+    encoded.unpersist()
     result = spark.read.parquet(f"{out}/table")
     write_tsv(result, f"{out}/shards")
     return result
