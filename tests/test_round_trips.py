@@ -44,3 +44,25 @@ def test_cluster_report_shards_load(spark, tmp_out):
     assert loads.load_typed_tsv(lines, loads.CLUSTER_REPORT, f"{tmp_out}/target") == table.count()
     loaded = sorted(map(tuple, spark.read.parquet(f"{tmp_out}/target").collect()))
     assert loaded == sorted((r["site"], r["num"], r["cluster"]) for r in table.select("site", "num", F.col("cluster").cast("bigint")).collect())
+
+
+def test_lookup_fails_on_an_unknown_left_id(spark):
+    import pytest
+
+    d = sf_dir("sf0.001")
+    # A made-up input table holding only id 0, so every other left id is unknown.
+    left = spark.createDataFrame([(0, [0.1, 0.2])], "id bigint, vec array<double>")
+    with pytest.raises(KeyError):
+        training.embedding_lookup(spark, d, left)
+
+
+def test_fits_refuse_mixed_widths(spark, tmp_out):
+    import pytest
+
+    from skewkit.plans import clusters
+
+    # Made-up vector lines of two widths in one clean-looking shard table.
+    rows = [("f", 1, "a\t1\t1\t2"), ("f", 2, "b\t1\t1\t2\t3")]
+    spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(f"{tmp_out}/vector_lines.parquet")
+    with pytest.raises(ValueError):
+        clusters.strict_vectors(spark, tmp_out)
