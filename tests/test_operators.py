@@ -320,3 +320,20 @@ def test_load_schema_forms():
     assert inline == loads.CLUSTER_REPORT
     with pytest.raises(ValueError):
         loads.LoadSchema.parse("a:DATE")
+
+
+def test_line_numbers_survive_many_splits_per_file(spark, tmp_out):
+    # Made-up lines of varying length, some empty, in two files.
+    rng = np.random.default_rng(4)
+    rows = [(f, i + 1, "x" * int(rng.integers(0, 40))) for f in ("a", "b") for i in range(600)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    write_text_shards(df, f"{tmp_out}/s")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        back = scan_text_shards(spark, f"{tmp_out}/s")
+        assert back.rdd.getNumPartitions() > 10
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
