@@ -1,7 +1,7 @@
 """skewkit: skew-resistant joins, site embeddings and clustering on Spark DataFrames.
 
 The library works on visit logs of (address, site) pairs and on the text shards that connect
-the steps of a site-embedding pipeline:
+the steps of a site-embedding workflow:
 
 * ``skewkit.sources``   -- read, validate and load tab-separated text shards.
 * ``skewkit.functions`` -- column expressions (vector arithmetic, strict number parsing,
