@@ -13,6 +13,7 @@ before the search, so an exact tie can never be split by rounding in the matrix
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,22 +213,46 @@ def partial_sums(
     return multi_partial_sums(spark, vectors, {0: centres}, vec_col, metric)
 
 
-def collect_multi_totals(partials: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+# Partial sums are reduced on the Spark driver without a shuffle when at most this many values
+# (tasks x centres x (width + 2)) can arrive; larger ones are reduced in the cluster first.
+DIRECT_REDUCE_VALUES = 4_000_000
+
+
+def collect_multi_totals(partials: DataFrame, bound: int | None = None) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per model: ``(ids, counts, sums, dists)`` of its non-empty clusters, ordered by id.
 
-    Partial rows are reduced per (model, cluster) by MLlib's ``Summarizer``, a partially
-    aggregated vector sum, so only one row per cluster (K x d values per model) reaches the
-    driver.
+    ``bound`` is an upper bound on the values the partial rows hold (tasks x centres x (d + 2)).
+    Below ``DIRECT_REDUCE_VALUES`` they are summed on the Spark driver; otherwise they are
+    reduced per (model, cluster) by MLlib's ``Summarizer``, a partially aggregated vector sum,
+    so only one row per cluster reaches the driver.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    totals = partials.groupBy("model", "cluster").agg(
-        F.sum("n").alias("n"),
-        F.sum("dist").alias("dist"),
-        vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s"),
-    )
-    pdf = totals.toPandas()
+    if bound is not None and bound <= DIRECT_REDUCE_VALUES:
+        rows = partials.toPandas()
+        if rows.empty:
+            return {}
+        key = rows["model"].astype(np.int64) * (1 << 32) + rows["cluster"].astype(np.int64)
+        uniq, inv = np.unique(key.to_numpy(), return_inverse=True)
+        S = np.zeros((uniq.size, len(rows["s"].iloc[0])))
+        np.add.at(S, inv, np.vstack(rows["s"].to_numpy()))
+        pdf = pd.DataFrame(
+            {
+                "model": (uniq >> 32).astype(np.int64),
+                "cluster": (uniq & 0xFFFFFFFF).astype(np.int64),
+                "n": np.bincount(inv, weights=rows["n"].to_numpy(np.float64)).round().astype(np.int64),
+                "dist": np.bincount(inv, weights=rows["dist"].to_numpy(np.float64)),
+                "s": list(S),
+            }
+        )
+    else:
+        totals = partials.groupBy("model", "cluster").agg(
+            F.sum("n").alias("n"),
+            F.sum("dist").alias("dist"),
+            vector_to_array(Summarizer.sum(array_to_vector("s"))).alias("s"),
+        )
+        pdf = totals.toPandas()
     out = {}
     for m, part in pdf.groupby("model"):
         part = part.sort_values("cluster")
@@ -236,9 +261,21 @@ def collect_multi_totals(partials: DataFrame) -> dict[int, tuple[np.ndarray, np.
     return out
 
 
-def collect_totals(partials: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def partial_bound(vectors: DataFrame, models: dict[int, np.ndarray]) -> int:
+    """Upper bound on the values :func:`multi_partial_sums` emits for ``vectors``."""
+    tasks = vectors.rdd.getNumPartitions()
+    return tasks * sum(C.shape[0] * (C.shape[1] + 2) for C in models.values())
+
+
+def totals_for(spark: SparkSession, vectors: DataFrame, models: dict[int, np.ndarray], vec_col: str, metric: str = COSINE):
+    """One pass of :func:`multi_partial_sums` reduced by :func:`collect_multi_totals`."""
+    bound = partial_bound(vectors, models)
+    return collect_multi_totals(multi_partial_sums(spark, vectors, models, vec_col, metric), bound)
+
+
+def collect_totals(partials: DataFrame, bound: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(ids, counts, sums, dists)`` of the non-empty clusters of one model, ordered by id."""
-    got = collect_multi_totals(partials)
+    got = collect_multi_totals(partials, bound)
     if 0 not in got:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0)
     return got[0]

@@ -72,7 +72,8 @@ class UpdateResult:
 def centroid_update(spark: SparkSession, units: DataFrame, centres: np.ndarray, ids: np.ndarray | None = None, vec_col: str = "unit") -> UpdateResult:
     """One Lloyd step: assign to ``centres``, average each cluster, rescale to unit length."""
     ids = np.arange(centres.shape[0]) if ids is None else np.asarray(ids)
-    pos, n, sums, dists = nearest.collect_totals(nearest.partial_sums(spark, units, centres, vec_col))
+    got = nearest.totals_for(spark, units, {0: centres}, vec_col)
+    pos, n, sums, dists = got.get(0, (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0)))
     if pos.size == 0:
         return UpdateResult(ids[:0], n, centres[:0], 0.0)
     means = sums / n[:, None]
@@ -162,7 +163,8 @@ def spherical_fit(
 
 
 def _final_counts(spark, data, C, vec_col):
-    pos, n, sums, dists = nearest.collect_totals(nearest.partial_sums(spark, data, C, vec_col))
+    got = nearest.totals_for(spark, data, {0: C}, vec_col)
+    pos, n, sums, dists = got.get(0, (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0)))
     full_n = np.zeros(C.shape[0], dtype=np.int64)
     full_n[pos] = n
     return pos, full_n, sums, dists
@@ -213,9 +215,7 @@ def fit_many(
     history: dict[int, list[float]] = {m: [] for m in starts}
     active = set(starts)
     while active:
-        totals = nearest.collect_multi_totals(
-            nearest.multi_partial_sums(spark, data, {m: state[m][0] for m in active}, vec_col)
-        )
+        totals = nearest.totals_for(spark, data, {m: state[m][0] for m in active}, vec_col)
         for m in list(active):
             C, ids = state[m]
             pos, n, sums, dists = totals.get(m, (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros((0, C.shape[1])), np.zeros(0)))
@@ -230,9 +230,7 @@ def fit_many(
             state[m] = (new, ids[pos])
             if new.shape[0] == 0 or np.all(moved <= tol) or iterations[m] >= max_iter:
                 active.discard(m)
-    finals = nearest.collect_multi_totals(
-        nearest.multi_partial_sums(spark, data, {m: C for m, (C, _) in state.items() if C.shape[0]}, vec_col)
-    )
+    finals = nearest.totals_for(spark, data, {m: C for m, (C, _) in state.items() if C.shape[0]}, vec_col)
     seconds = time.time() - t0
     out = {}
     for m, (C, _) in state.items():
