@@ -328,10 +328,11 @@ def kmeans_sweep(
     files: str | list[str] | None = None,
     grid=sph.K_GRID,
 ) -> DataFrame:
-    """Fit MLlib k-means for each K of the grid; k, k_found, cost, seconds; models under ``out``."""
+    """Euclidean k-means for each K of the grid (k-means|| seeding, shared Lloyd passes);
+    k, k_found, cost, seconds; each K's centres saved under ``out`` partitioned by K."""
     out = out or job_dir(spark, "kmeans_sweep")
     vecs = strict_vectors(spark, data_dir, files)
-    rows, n = km.sweep(spark, vecs, grid, seed, out_path=out)
+    rows, n = km.sweep(spark, vecs, grid, seed, out_path=f"{out}/centres")
     log.info("kmeans_sweep: %d vectors", n)
     return km.sweep_frame(spark, rows)
 
