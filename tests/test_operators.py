@@ -337,3 +337,14 @@ def test_line_numbers_survive_many_splits_per_file(spark, tmp_out):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_shared_lloyd_matches_a_full_mllib_fit(spark):
+    rng = np.random.default_rng(8)
+    X = np.vstack([rng.normal(c, 0.7, size=(60, 3)) for c in ([0, 0, 0], [6, 0, 0], [0, 6, 0], [0, 0, 6])])
+    df = spark.createDataFrame([(x.tolist(),) for x in X], "vec array<double>").repartition(3).cache()
+    for k in (3, 4, 6):
+        full = kmeans.centres_of(kmeans.fit(df, k, seed=5))
+        final, iters = kmeans.lloyd_many(spark, df, {k: kmeans.seed_centres(df, k, seed=5)})
+        assert iters[k] >= 1
+        assert np.allclose(np.sort(final[k], axis=0), np.sort(full, axis=0), atol=1e-6)
