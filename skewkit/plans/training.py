@@ -137,19 +137,19 @@ def restore_tables(spark: SparkSession, root: str) -> DataFrame:
 def embedding_lookup(spark: SparkSession, data_dir: str, left_table: DataFrame, files=None, salts: int = 64) -> DataFrame:
     """Usable pair lines with the input vector of their left id; an unknown left id fails the job.
 
-    ``left_table`` is ``(id, vec)``. The join is salted on hot left ids.
+    ``left_table`` is ``(id, vec)``. Unknown ids are found first with an anti-join of the
+    distinct left ids (no row data is cached); the lookup itself is salted on hot left ids.
     """
     lines = read_table(spark, data_dir, "pair_lines")
     if files is not None:
         lines = lines.where(F.col("file").isin([files] if isinstance(files, str) else list(files)))
     pairs = sp.usable_pairs(lines)
     lt = left_table.select(F.col("id").alias("left_id"), F.col("vec"))
-    joined, _ = skew.skew_join(pairs, lt, "left_id", salts=salts, how="left")
-    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
-    missing = joined.where(F.col("vec").isNull()).select("file", "line_no", "left_id").limit(3).collect()
+    ids = pairs.select("left_id").distinct()
+    missing = ids.join(lt.select("left_id"), "left_id", "left_anti").limit(3).collect()
     if missing:
-        joined.unpersist()
         raise KeyError(f"left ids missing from the input table: {[r['left_id'] for r in missing]}")
+    joined, _ = skew.skew_join(pairs, lt, "left_id", salts=salts)
     return joined.select("file", "line_no", "left_id", "right_id", "vec")
 
 

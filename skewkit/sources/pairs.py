@@ -105,18 +105,14 @@ def pair_profile(lines: DataFrame) -> DataFrame:
 def scan_pairs(spark, path: str | list[str], default_id: int | None = None, base_path: str | None = None) -> DataFrame:
     """Read pair shards; any malformed line fails the job before any row is returned.
 
+    The check is a pass of its own over the files; the returned rows read them again.
+
     ``default_id`` makes an empty field read as that id (other defects still fail). Returns
     ``file, line_no, left_id, right_id``, repeats kept.
     """
-    from pyspark import StorageLevel
-
     from skewkit.sources.shards import scan_text_shards
 
     lines = scan_text_shards(spark, path, base_path=base_path).withColumnRenamed("value", "line")
-    parsed = parse_pair_lines(lines, default_id=default_id).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        require_well_formed(parsed)
-    except ValueError:
-        parsed.unpersist()
-        raise
+    parsed = parse_pair_lines(lines, default_id=default_id)
+    require_well_formed(parsed)
     return parsed.select("file", "line_no", "left_id", "right_id")

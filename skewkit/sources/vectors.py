@@ -151,15 +151,12 @@ def scan_vectors_tsv(spark, path: str | list[str], base_path: str | None = None)
 
     Widths are not checked here (see :func:`vector_profile`).
     """
-    from pyspark import StorageLevel
-
     from skewkit.sources.shards import scan_text_shards
 
     lines = scan_text_shards(spark, path, base_path=base_path).withColumnRenamed("value", "line")
-    parsed = flag_vector_lines(lines, width=None, reject_zero=False).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = flag_vector_lines(lines, width=None, reject_zero=False)
     bad = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "reason").limit(5).collect()
     if bad:
-        parsed.unpersist()
         shown = ", ".join(f"{r['file']}:{r['line_no']} ({r['reason']})" for r in bad)
         raise ValueError(f"malformed vector lines: {shown}")
     return parsed.select("file", "line_no", "key", "aux", "vec")
