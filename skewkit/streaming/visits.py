@@ -3,9 +3,9 @@
 The log is read with the file stream source in arrival order. Every job keeps its progress in a
 checkpoint folder, so a stopped job resumes where it left off without losing or repeating rows:
 
-* Running counts use Spark's stateful aggregation in update mode; each micro-batch upserts the
-  changed counts into a keyed table (:class:`KeyedTable`), whose versions are written per batch
-  id, so a replayed batch rewrites the same version instead of counting twice.
+* Running counts use Spark's stateful aggregation in update mode; each micro-batch writes the
+  changed counts into a keyed table (:class:`KeyedTable`) under its batch id, so a replayed
+  batch rewrites its own folder instead of counting twice; readers merge the batches.
 * Windowed counts are emitted once per window by an append-mode aggregation with a watermark.
 * Appends go through the exactly-once file sink, or through per-batch folders named by batch id.
 * Redelivered rows are dropped with ``dropDuplicatesWithinWatermark``; copies of a row share
@@ -36,56 +36,50 @@ def read_visits_stream(spark: SparkSession, source: str, files_per_trigger: int
 
 
 class KeyedTable:
-    """A table with one row per key, upserted by micro-batches.
+    """A table keyed by ``keys``, written by micro-batches and merged when read.
 
-    Each batch writes a full new version ``v=<batch_id>`` (previous version minus the changed
-    keys, plus the changed rows) and then its manifest; readers take the newest complete
-    version. Writing a version is idempotent, so replaying a batch after a restart is safe.
+    Each micro-batch appends only its changed rows, into a folder named by its batch id
+    (``batch=<id>``); replaying a batch after a restart overwrites that folder, so nothing is
+    counted twice. Readers merge the batches: :meth:`latest` keeps each key's row from its
+    newest batch (upserted absolute values), :meth:`totals` adds each key's rows (additive
+    deltas). Writing costs the size of the changes, not of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
 
-    def latest(self) -> DataFrame | None:
-        found = embed.latest_checkpoint(self.spark, self.path)
-        return None if found is None else embed.load_checkpoint(self.spark, found[1], "table")
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the newest earlier version with ``changed`` upserted."""
-        earlier = [s for s in self._complete_ids() if s < batch_id]
-        if not earlier:
-            merged = changed
-        else:
-            prev = embed.load_checkpoint(self.spark, f"{self.path}/step={max(earlier):012d}", "table")
-            merged = prev.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-        embed.save_checkpoint(self.spark, self.path, batch_id, {"table": merged})
-
-    def add(self, delta: DataFrame, batch_id: int, value_cols: list[str]) -> None:
-        """Write version ``batch_id``: the newest earlier version plus ``delta`` (values added
-        key by key). Rewriting a version from the same batch gives the same table."""
-        earlier = [s for s in self._complete_ids() if s < batch_id]
-        if not earlier:
-            merged = delta
-        else:
-            prev = embed.load_checkpoint(self.spark, f"{self.path}/step={max(earlier):012d}", "table")
-            d = delta.select(*self.keys, *[F.col(v).alias(f"__d_{v}") for v in value_cols])
-            j = prev.join(d, self.keys, "full")
-            merged = j.select(
-                *self.keys,
-                *[(F.coalesce(F.col(v), F.lit(0)) + F.coalesce(F.col(f"__d_{v}"), F.lit(0))).alias(v) for v in value_cols],
-            )
-        embed.save_checkpoint(self.spark, self.path, batch_id, {"table": merged})
-
-    def _complete_ids(self) -> list[int]:
-        fs, p, jvm = embed._fs(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        ids = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("step=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/{embed.MANIFEST}")):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+        """Record ``changed`` (absolute values) as the keys' current rows from this batch on."""
+        self._write(changed, batch_id)
+
+    def add(self, delta: DataFrame, batch_id: int) -> None:
+        """Record ``delta`` to be added key by key to the earlier batches' values."""
+        self._write(delta, batch_id)
+
+    def _read(self) -> DataFrame | None:
+        fs, p, _ = embed._fs(self.spark, self.path)
+        if not fs.exists(p) or not any(st.getPath().getName().startswith("batch=") for st in fs.listStatus(p)):
+            return None
+        return self.spark.read.parquet(self.path)
+
+    def latest(self) -> DataFrame | None:
+        """One row per key: its values from the newest batch that changed it."""
+        rows = self._read()
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in self.keys and c != "batch"]
+        newest = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+
+    def totals(self, value_cols: list[str]) -> DataFrame | None:
+        """One row per key: its values summed over all batches."""
+        rows = self._read()
+        if rows is None:
+            return None
+        return rows.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in value_cols])
 
 
 def _run(query_builder, checkpoint: str):
@@ -195,16 +189,17 @@ def hourly_site_visits(
     def sink(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         counts = df.where(~F.col("late")).groupBy("site", "window_start").agg(F.count(F.lit(1)).alias("visits"))
-        windows.add(counts, batch_id, ["visits"])
+        windows.add(counts, batch_id)
         dropped = df.where(F.col("late")).agg(F.count(F.lit(1)).alias("n")).select(F.lit("late").alias("kind"), "n")
-        late.add(dropped, batch_id, ["n"])
+        late.add(dropped, batch_id)
         df.unpersist()
 
     _run(shaped().writeStream.foreachBatch(sink), f"{out}/checkpoint")
-    late_now = late.latest()
-    dropped_total = int(late_now.first()["n"]) if late_now is not None and late_now.count() else 0
+    late_now = late.totals(["n"])
+    first = late_now.first() if late_now is not None else None
+    dropped_total = int(first["n"]) if first is not None and first["n"] is not None else 0
     log.info("hourly_site_visits: %d rows dropped as too late", dropped_total)
-    current = windows.latest()
+    current = windows.totals(["visits"])
     if current is None:
         current = spark.createDataFrame([], "site string, window_start timestamp, visits bigint")
     return current.select("site", "window_start", F.col("visits").cast("bigint")), dropped_total
