@@ -348,3 +348,18 @@ def test_shared_lloyd_matches_a_full_mllib_fit(spark):
         final, iters = kmeans.lloyd_many(spark, df, {k: kmeans.seed_centres(df, k, seed=5)})
         assert iters[k] >= 1
         assert np.allclose(np.sort(final[k], axis=0), np.sort(full, axis=0), atol=1e-6)
+
+
+def test_euclidean_sweep_saves_centres_by_k(spark, tmp_out):
+    rng = np.random.default_rng(9)
+    X = np.vstack([rng.normal(c, 0.5, size=(40, 2)) for c in ([0, 0], [5, 5], [0, 5])])
+    df = spark.createDataFrame([(x.tolist(),) for x in X], "vec array<double>")
+    rows, n = kmeans.sweep(spark, df, grid=[2, 3, 200], seed=1, out_path=f"{tmp_out}/c")
+    assert n == 120 and [r.k for r in rows] == [2, 3, 200]
+    saved = spherical.load_centres(spark, f"{tmp_out}/c").toPandas()
+    for r in rows:
+        part = saved[saved["k"] == r.k]
+        assert len(part) == r.k_found and part["n"].sum() == 120
+        C = np.vstack(part.sort_values("cluster")["centroid"].to_numpy())
+        want = ((X[:, None, :] - C[None, :, :]) ** 2).sum(-1).min(1).sum()
+        assert r.cost == pytest.approx(want, rel=1e-9, abs=1e-9)

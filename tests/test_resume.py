@@ -54,3 +54,15 @@ def test_sgd_rounds_resume_equals_uninterrupted(spark, tmp_out):
     for k in a:
         assert np.allclose(a[k][0], b[k][0], rtol=0, atol=1e-12)
         assert (a[k][1] is None and b[k][1] is None) or abs(a[k][1] - b[k][1]) < 1e-12
+
+
+def test_hot_set_is_published_after_each_batch(spark, tmp_out):
+    from skewkit.plans import visits as visit_jobs
+
+    d = sf_dir("sf0.001")
+    source = f"{tmp_out}/arrivals"
+    for piece in _split_by_arrival(spark, d, 2):
+        piece.write.mode("append").parquet(source)
+        sv.hot_sites(spark, source, f"{tmp_out}/hot", threshold=20, files_per_trigger=1)
+    published = sorted(map(tuple, spark.read.parquet(f"{tmp_out}/hot/hot").collect()))
+    assert published == sorted(map(tuple, visit_jobs.hot_sites(spark, d, 20).collect()))
