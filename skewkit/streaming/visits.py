@@ -164,7 +164,8 @@ def hourly_site_visits(
     * Current counts: each micro-batch adds its window counts and its late-row count to keyed
       tables (versions per batch id), which hold every window seen so far, final or not.
     """
-    start = F.date_trunc("hour", F.col("seen_at"))
+    # UTC hour from epoch seconds, whatever the session time zone.
+    start = F.timestamp_seconds(F.floor(F.col("seen_at").cast("long") / F.lit(3600)) * F.lit(3600))
     close = start + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowed_lateness}")
 
     def shaped():
