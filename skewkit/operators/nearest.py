@@ -202,17 +202,6 @@ def multi_partial_sums(
     return vectors.select(vec_col).mapInArrow(run, _PARTIAL_SCHEMA)
 
 
-def partial_sums(
-    spark: SparkSession,
-    vectors: DataFrame,
-    centres: np.ndarray,
-    vec_col: str,
-    metric: str = COSINE,
-) -> DataFrame:
-    """:func:`multi_partial_sums` for one centre set (model id 0)."""
-    return multi_partial_sums(spark, vectors, {0: centres}, vec_col, metric)
-
-
 # Partial sums are reduced on the Spark driver without a shuffle when at most this many values
 # (tasks x centres x (width + 2)) can arrive; larger ones are reduced in the cluster first.
 DIRECT_REDUCE_VALUES = 4_000_000
@@ -273,14 +262,6 @@ def totals_for(spark: SparkSession, vectors: DataFrame, models: dict[int, np.nda
     return collect_multi_totals(multi_partial_sums(spark, vectors, models, vec_col, metric), bound)
 
 
-def collect_totals(partials: DataFrame, bound: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(ids, counts, sums, dists)`` of the non-empty clusters of one model, ordered by id."""
-    got = collect_multi_totals(partials, bound)
-    if 0 not in got:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0)
-    return got[0]
-
-
 def _arrow_type(t: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
