@@ -32,19 +32,22 @@ def positions(
     """``df`` with ``pos_col``: the 0-based position of each row within its group in ``order``.
 
     Rows with equal group and order values get distinct, consecutive positions in an
-    unspecified order among themselves.
+    unspecified order among themselves. Null group values form a group. Without
+    ``num_partitions`` the session's shuffle partitions apply, coalesced to the data's size.
     """
     spark = df.sparkSession
-    n = num_partitions or spark.sparkContext.defaultParallelism
     keys = [F.col(g) for g in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = spread.sortWithinPartitions(*keys)
     path = job_dir(spark, "positions")
     ranged.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__id")).write.parquet(path)
     ided = spark.read.parquet(path)
     stats = ided.groupBy("__pid", *group_cols).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = ided.join(stats.drop("__n"), ["__pid", *group_cols] if group_cols else ["__pid"], "inner")
+    stats = stats.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    same = [ided["__pid"] == F.col("__of_pid"), *[ided[g].eqNullSafe(F.col(f"__of_{g}")) for g in group_cols]]
+    renamed = stats.withColumnsRenamed({c: f"__of_{c.removeprefix('__')}" for c in ["__pid", *group_cols]})
+    joined = ided.join(renamed, same, "inner").drop(*[c for c in renamed.columns if c.startswith("__of_")])
     return joined.withColumn(pos_col, F.col("__off") + F.col("__id") - F.col("__first")).drop(
         "__pid", "__id", "__first", "__off"
     )
