@@ -154,6 +154,9 @@ class Encoder:
         self.added = {t: i.to_bytes(4, "little") for t, i in vocabulary.added.items()}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) + ")") if vocabulary.added else None
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        return merge_words([w.encode("utf-8", "replace") for w in words], self.vocabulary)
+
     def pieces(self, text: str) -> list[str]:
         """The text cut before single spaces; all pieces but the marked first stand without theirs."""
         if any(x in text for x in BESIDE_SPACE) or text[:1] == " " or text[-1:] == " " or RARE_SPACE.search(text):
@@ -171,7 +174,7 @@ class Encoder:
         cut = [WORDS.findall(p[1:] if p[0] == FIRST else " " + p) for p in mixed]
         words = [" " + p for p in whole]
         words += set().union(*cut).difference(words)
-        found = merge_words([w.encode("utf-8", "replace") for w in words], self.vocabulary)
+        found = self.encode_words(words)
         self.known.update(zip(whole, found))
         ids = dict(zip(words, found)).__getitem__
         self.known.update((p, b"".join(map(ids, ws))) for p, ws in zip(mixed, cut))

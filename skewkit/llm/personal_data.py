@@ -88,16 +88,20 @@ def _found(text: Column) -> Column:
     return F.concat(*parts, tagged(None, other))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """``(doc_id, row, mentions)``: spans with the two words before each, written once."""
+def _mentions(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``(doc, row, mentions)``: spans with the two words before each, written once.
+
+    ``doc`` holds the columns to keep, so that their names cannot clash with those used here.
+    """
     path = job_dir(docs.sparkSession, "mentions")
-    spans = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("found", _found(F.col("text")))
+    kept = F.struct(*[docs[c] for c in keep]).alias("doc")
+    spans = docs.select(kept, F.coalesce("text", F.lit("")).alias("text")).withColumn("found", _found(F.col("text")))
 
     def with_context(s):
         near = F.substr(F.col("text"), F.greatest(F.lit(1), s["start"] - (CONTEXT_CHARS - 1)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
         return s.withField("before", F.lower(F.regexp_extract(near, r"(\S+\s+\S+)\s*$", 1)))
 
-    out = spans.select("doc_id", F.monotonically_increasing_id().alias("row"), F.transform("found", with_context).alias("mentions"))
+    out = spans.select("doc", F.monotonically_increasing_id().alias("row"), F.transform("found", with_context).alias("mentions"))
     out.write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -131,14 +135,14 @@ def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return trust.groupBy("before").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``(doc_id, base, spans)`` for every row of ``docs``.
+def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``(doc, base, spans)`` for every row of ``docs``; ``doc`` is a struct of the columns ``keep``.
 
-    Both are ``array<struct<kind, start, end>>`` in code points, end exclusive, ordered by kind
+    By default only doc_id is kept. The others are ``array<struct<kind, start, end>>`` in code points, end exclusive, ordered by kind
     (email, ip, card, phone) and start: ``base`` from the fixed patterns, ``spans`` with those
     that context adds. Null and empty texts have none. Repeated and null doc_ids keep their rows.
     """
-    rows = _mentions(docs)
+    rows = _mentions(docs, keep or ["doc_id"])
     each = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     patterns = trusted_patterns(each.select("before", "value", "kind"))
     base = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()), lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
@@ -156,7 +160,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.when(x < y, -1).when(x > y, 1).otherwise(0)
 
     every = F.when(F.col("learnt").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "learnt"), order))
-    return rows.select("doc_id", "row", base.alias("base")).join(learnt, "row", "left").select("doc_id", "base", every.alias("spans"))
+    return rows.select("doc", "row", base.alias("base")).join(learnt, "row", "left").select("doc", "base", every.alias("spans"))
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind; all columns and rows stay."""
+    found = find_personal_data(docs, docs.columns)
+    masked = F.when(F.size("spans") > 0, mask_spans(F.col("doc.text"), F.col("spans"))).otherwise(F.col("doc.text"))
+    return found.select(*[(masked if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
@@ -182,4 +193,4 @@ def corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+    return found.select("doc.doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
