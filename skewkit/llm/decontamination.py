@@ -21,9 +21,18 @@ from pyspark.sql.window import Window
 from skewkit.session import job_dir
 
 PHRASE_WORDS = 10
+#: Tables of benchmark words up to this many rows are broadcast, larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
+#: Documents with an alignment are told apart by this many hash buckets, which bounds a broadcast.
+DOCUMENT_BUCKETS = 1 << 18
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, to be broadcast if ``rows``, a bound on its rows, is small enough."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def word_pieces(text: Column) -> Column:
     """The text's words (runs of a-z, 0-9 and non-ASCII, A-Z lower-cased), with an empty string
     before a leading and after a trailing separator."""
@@ -49,7 +58,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     pieces = docs.select("doc_id", word_pieces(F.col("text")).alias("w")).select("doc_id", "w", F.posexplode("w").alias("pos", "term"))
     last = F.size("w") - 1
     n_words = F.size("w") - (F.element_at("w", 1) == "").cast("int") - ((last > 0) & (F.element_at("w", -1) == "")).cast("int")
-    found = pieces.join(terms, "term", "left").where(F.col("term_id").isNotNull() | (F.col("pos") == last))
+    found = pieces.join(_small(terms, terms.count()), "term", "left").where(F.col("term_id").isNotNull() | (F.col("pos") == last))
     found.select("doc_id", n_words.alias("n_words"), "pos", "term_id").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -61,21 +70,31 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     order without gaps; otherwise each may be up to ``slop`` places from where the phrase's rarest
     word puts it.
     """
+    path = job_dir(index.sparkSession, "alignments")
     postings = index.where("term_id is not null").select("doc_id", "pos", "term_id")
     counts = postings.groupBy("term_id").agg(F.count("*").alias("freq"))
     by_rarity = Window.partitionBy("phrase_id").orderBy("freq", "off")
     ranked = phrases.join(counts, "term_id", "left").fillna(0, ["freq"]).withColumn("rank", F.row_number().over(by_rarity))
+    ranked.write.parquet(f"{path}/ranked")
+    ranked, n_ranked = index.sparkSession.read.parquet(f"{path}/ranked"), phrases.count()
     lists = 2 if slop == 0 else 1
     rarest = ranked.where(F.col("rank") <= lists).select("phrase_id", "off", "n", "term_id")
     aligned = (
-        postings.join(rarest, "term_id").groupBy("doc_id", "phrase_id", "n", (F.col("pos") - F.col("off")).alias("start"))
+        postings.join(_small(rarest, n_ranked), "term_id")
+        .groupBy("doc_id", "phrase_id", "n", (F.col("pos") - F.col("off")).alias("start"))
         .agg(F.count("*").alias("met")).where(F.col("met") == F.least(F.lit(lists), "n")).drop("met")
     )
-    wanted = aligned.join(ranked.where(F.col("rank") > lists).select("phrase_id", "off", "term_id"), "phrase_id")
+    aligned.write.parquet(f"{path}/aligned")
+    aligned = index.sparkSession.read.parquet(f"{path}/aligned")
+    others = ranked.where(F.col("rank") > lists).select("phrase_id", "off", "term_id")
+    wanted = aligned.join(_small(others, n_ranked), "phrase_id")
     places = F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0)
     wanted = wanted.select("*", places.alias("shift")).withColumn("pos", F.expr("start + off + shift"))
+    # Only documents with an alignment send their postings through the shuffle.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(DOCUMENT_BUCKETS)).alias("bucket")
+    in_question = postings.withColumn("bucket", bucket).join(F.broadcast(aligned.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
     checked = (
-        wanted.join(postings, ["doc_id", "pos", "term_id"]).groupBy("doc_id", "phrase_id", "n", "start")
+        wanted.join(in_question, ["doc_id", "pos", "term_id"]).groupBy("doc_id", "phrase_id", "n", "start")
         .agg(F.count_distinct("off").alias("met") if slop else F.count("*").alias("met"))
         .where(F.col("met") == F.col("n") - lists).drop("met")
     )
