@@ -19,6 +19,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ WORDS = regex.compile(
 ALONE = re.compile(r"(?<=\S) (?=\S)")
 RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 BESIDE_SPACE = [x for c in " \n\t\r" for x in (f" {c}", f"{c} ")]
-MEMO_PIECES = 400_000
-BATCH_BYTES = 8 << 20
+MEMO_PIECES = 200_000
+BATCH_BYTES = 3 << 20
 #: Marks the first piece of a text; no valid text holds this character.
 FIRST = "\ud800"
 
@@ -201,8 +202,8 @@ def decode_ids(ids: bytes | None, vocabulary: Vocabulary) -> str | None:
 
 
 def _slices(column: pa.Array) -> Iterable[tuple[int, int]]:
-    """Row ranges of a column whose values take some 8 MB each, so that memory stays bounded."""
-    sizes = np.cumsum([len(x) if x else 0 for x in column.to_pylist()]) if len(column) else np.array([])
+    """Row ranges of a column whose values take some 3 MB each, so that memory stays bounded."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     cuts = np.flatnonzero(np.diff(sizes // BATCH_BYTES, prepend=0)).tolist()
     bounds = sorted({0, *cuts, len(column)})
     return zip(bounds, bounds[1:])

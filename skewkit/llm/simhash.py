@@ -107,9 +107,9 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     flips = F.when(F.bit_count("fingerprint") % 2 == 0, _long_array(even)).otherwise(_long_array(odd))
     emitted = _with_neighbour(nodes).select("*", F.explode(flips).alias("flip")).select(
         "node", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"),
-        (F.bit_count("flip") <= 1).alias("near"),
+        (F.bit_count("flip") <= max_bits // 2).alias("near"),
     )
-    # Whoever emitted a variant within one flip is within reach of all others that emitted it.
+    # Whoever emitted a variant from its smaller ball is within reach of all others that emitted it.
     hub = F.min(F.when(F.col("near"), F.struct("node", "fingerprint"))).over(Window.partitionBy("variant"))
     pairs = emitted.withColumn("hub", hub).where("hub.node <> node")
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub.fingerprint"))) <= max_bits

@@ -35,7 +35,7 @@ PRIOR_WORDS = 2_000.0  # weight of the corpus-wide prior, in words
 WORD_COST = 0.5
 BOUND = 2.0  # standard errors taken off a log-odds, as very many words are tested
 SIGNIFICANT = 0.05  # largest expected count by chance of a toxic passage
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 #: Texts at or above this probability are rejected.
 THRESHOLD = 0.3
 
