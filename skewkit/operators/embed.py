@@ -95,12 +95,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def save_checkpoint(spark: SparkSession, root: str, step: int, tables: dict[str, DataFrame], extra: dict | None = None) -> str:
-    """Write ``tables`` under ``root/step=<step>/<name>`` and then the manifest.
+    """Write ``tables`` under a new folder ``root/step=<step>.<save>`` and then the manifest.
 
     The manifest is written last, in one small file created in a single call, so a checkpoint
     is complete exactly when its manifest exists; a save stopped midway is ignored on restore.
+    Saving a step again leaves its earlier save alone; the later one is restored.
     """
-    base = f"{root.rstrip('/')}/step={step:012d}"
+    base = f"{root.rstrip('/')}/step={step:012d}.{time.time_ns():020d}"
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")
     fs, _, jvm = _fs(spark, base)
@@ -109,7 +110,8 @@ def save_checkpoint(spark: SparkSession, root: str, step: int, tables: dict[str,
     out = fs.create(tmp, True)
     out.write(bytearray(json.dumps(manifest).encode()))
     out.close()
-    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{base}/{MANIFEST}"))
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{base}/{MANIFEST}")):
+        raise OSError(f"the manifest of {base} could not be put in place")
     return base
 
 
@@ -125,10 +127,9 @@ def latest_checkpoint(spark: SparkSession, root: str) -> tuple[int, str] | None:
             continue
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/{MANIFEST}")):
             continue
-        step = int(name.split("=", 1)[1])
-        if best is None or step > best[0]:
-            best = (step, st.getPath().toString())
-    return best
+        step, _, save = name.split("=", 1)[1].partition(".")
+        best = max(best or (-1, "", ""), (int(step), save, st.getPath().toString()))
+    return best and (best[0], best[2])
 
 
 def load_checkpoint(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -306,12 +306,16 @@ def centres_frame(spark: SparkSession, k: int, centres: np.ndarray, n) -> DataFr
 
 
 def save_centres(centres: DataFrame, path: str) -> None:
-    """Append centres ``(k, cluster, centroid, n)`` to a Parquet table partitioned by ``k``.
+    """Save centres ``(k, cluster, centroid, n)`` in a Parquet table partitioned by ``k``.
+
+    The saved K replace their earlier centres; other K stay.
 
     Doubles are stored as binary Parquet doubles, so a reload is bit-identical; nothing is
     ever evaluated from file content.
     """
-    centres.select("k", "cluster", "centroid", "n").write.mode("append").partitionBy("k").parquet(path)
+    centres.select("k", "cluster", "centroid", "n").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("k").parquet(path)
 
 
 def load_centres(spark: SparkSession, path: str, k: int | None = None) -> DataFrame:

@@ -73,29 +73,25 @@ def validate_vector_shards(spark: SparkSession, data_dir: str, out: str | None =
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def strict_vectors(
+def usable_vectors(
     spark: SparkSession,
     data_dir: str,
+    out: str,
     files: str | list[str] | None = None,
-    bad_files: str = "skip",
+    strict: bool = False,
+    width: int = sv.DEFAULT_WIDTH,
 ) -> DataFrame:
-    """Well-formed vectors of one common width from the matched shard files.
+    """Every clean vector line of the matched shard files, repeats included.
 
-    A shard holding any malformed line is left out whole (``bad_files="skip"``, logged) or fails
-    the job (``"fail"``); lines are never dropped one by one. Mixed widths always fail.
+    Other lines go to ``out/quarantine`` with their file, line number and reason, or fail the
+    job before anything is written with ``strict``.
     """
-    lines = _lines(spark, data_dir, files)
-    flagged = sv.flag_vector_lines(lines, width=None, reject_zero=False)
-    bad = [r["file"] for r in flagged.where(F.col("reason").isNotNull()).select("file").distinct().collect()]
-    if bad:
-        if bad_files == "fail":
-            raise ValueError(f"malformed vector lines in shards {sorted(bad)}")
-        log.warning("leaving out shards with malformed vector lines: %s", sorted(bad))
-        flagged = flagged.where(~F.col("file").isin(bad))
-    widths = flagged.agg(F.min(F.size("vec")).alias("lo"), F.max(F.size("vec")).alias("hi")).first()
-    if widths["lo"] is not None and widths["lo"] != widths["hi"]:
-        raise ValueError(f"vector widths differ: {widths['lo']} to {widths['hi']}")
-    return flagged.select("file", "line_no", "key", "num", "vec")
+    flagged = sv.flag_vector_lines(_lines(spark, data_dir, files), width, reject_zero=False)
+    bad = flagged.where(F.col("reason").isNotNull()).select("file", "line_no", "reason")
+    if strict and (first := bad.head()):
+        raise ValueError(f"malformed vector line {first['line_no']} in {first['file']}: {first['reason']}")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return flagged.where(F.col("reason").isNull()).select("file", "line_no", "key", "num", "vec")
 
 
 # -- spherical ------------------------------------------------------------------------------
@@ -151,13 +147,14 @@ def spherical_sweep(
     out: str | None = None,
     files: str | list[str] | None = None,
     grid=sph.K_GRID,
+    strict: bool = False,
 ) -> DataFrame:
     """Fit the K grid on unit vectors; k, k_found, iterations, error, seconds.
 
     Each K's centres are saved under ``out`` partitioned by K.
     """
     out = out or job_dir(spark, "spherical_sweep")
-    vecs = sv.with_unit(strict_vectors(spark, data_dir, files)).where(F.col("norm") > 0)
+    vecs = sv.with_unit(usable_vectors(spark, data_dir, out, files, strict)).where(F.col("norm") > 0)
     results = sph.sweep(spark, vecs, grid, seed, out_path=f"{out}/centres")
     return sph.sweep_frame(spark, results)
 
@@ -282,7 +279,8 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 0) -
         n, _ = km.counts_and_cost(spark, vecs, C)
     finally:
         vecs.unpersist()
-    rows = [(i, [float(x) for x in c], int(m)) for i, (c, m) in enumerate(zip(C, n))]
+    members = [(c, m) for c, m in zip(C, n) if m > 0]  # a centre without members labels nothing
+    rows = [(i, [float(x) for x in c], int(m)) for i, (c, m) in enumerate(members)]
     schema = T.StructType(
         [
             T.StructField("cluster", T.IntegerType(), False),
@@ -300,10 +298,11 @@ def kmeans_model_io(
     seed: int = 0,
     out: str | None = None,
     files: str | list[str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Fit, save under ``out/<k>/model``, reload, and label every line with both models."""
     out = out or job_dir(spark, "kmeans_model_io")
-    vecs = strict_vectors(spark, data_dir, files).cache()
+    vecs = usable_vectors(spark, data_dir, out, files, strict).cache()
     try:
         model = km.fit(vecs, k, seed)
         path = f"{out}/{k}/model"
@@ -327,11 +326,12 @@ def kmeans_sweep(
     out: str | None = None,
     files: str | list[str] | None = None,
     grid=sph.K_GRID,
+    strict: bool = False,
 ) -> DataFrame:
     """Euclidean k-means for each K of the grid (k-means|| seeding, shared Lloyd passes);
     k, k_found, cost, seconds; each K's centres saved under ``out`` partitioned by K."""
     out = out or job_dir(spark, "kmeans_sweep")
-    vecs = strict_vectors(spark, data_dir, files)
+    vecs = usable_vectors(spark, data_dir, out, files, strict)
     rows, n = km.sweep(spark, vecs, grid, seed, out_path=f"{out}/centres")
     log.info("kmeans_sweep: %d vectors", n)
     return km.sweep_frame(spark, rows)

@@ -134,21 +134,26 @@ def restore_tables(spark: SparkSession, root: str) -> DataFrame:
     return embed.load_checkpoint(spark, folder, "table").withColumn("step", F.lit(step).cast("bigint"))
 
 
-def embedding_lookup(spark: SparkSession, data_dir: str, left_table: DataFrame, files=None, salts: int = 64) -> DataFrame:
-    """Usable pair lines with the input vector of their left id; an unknown left id fails the job.
+def embedding_lookup(
+    spark: SparkSession, data_dir: str, left_table: DataFrame, files=None, salts: int = 64, strict: bool = False, out: str | None = None
+) -> DataFrame:
+    """Usable pair lines with the input vector of their left id.
 
-    ``left_table`` is ``(id, vec)``. Unknown ids are found first with an anti-join of the
-    distinct left ids (no row data is cached); the lookup itself is salted on hot left ids.
+    ``left_table`` is ``(id, vec)``. Lines with another left id go to ``out/quarantine``, or fail
+    the job with ``strict``. The lookup is salted on hot left ids.
     """
+    out = out or job_dir(spark, "embedding_lookup")
     lines = read_table(spark, data_dir, "pair_lines")
     if files is not None:
         lines = lines.where(F.col("file").isin([files] if isinstance(files, str) else list(files)))
     pairs = sp.usable_pairs(lines)
     lt = left_table.select(F.col("id").alias("left_id"), F.col("vec"))
     ids = pairs.select("left_id").distinct()
-    missing = ids.join(lt.select("left_id"), "left_id", "left_anti").limit(3).collect()
-    if missing:
-        raise KeyError(f"left ids missing from the input table: {[r['left_id'] for r in missing]}")
+    missing = ids.join(lt.select("left_id"), "left_id", "left_anti")
+    if strict and (some := missing.limit(3).collect()):
+        raise KeyError(f"left ids missing from the input table: {[r['left_id'] for r in some]}")
+    unknown = pairs.join(missing, "left_id", "left_semi").select("file", "line_no", "left_id", "right_id")
+    unknown.withColumn("reason", F.lit("unknown_left_id")).write.mode("overwrite").parquet(f"{out}/quarantine")
     joined, _ = skew.skew_join(pairs, lt, "left_id", salts=salts)
     return joined.select("file", "line_no", "left_id", "right_id", "vec")
 
@@ -301,29 +306,24 @@ def _training_reports(spark: SparkSession, final: DataFrame, log_path: str, batc
     embed.norm_summary(embed.embedding_norms(final)).write.mode("overwrite").parquet(f"{out}/norm_summary")
 
 
-def _clean_pair_files(spark: SparkSession, data_dir: str, default_id: int | None) -> list[str]:
-    """Shard files whose every line parses and names known ids."""
-    lines = read_table(spark, data_dir, "pair_lines")
-    parsed = sp.parse_pair_lines(lines, default_id=default_id)
-    left, right = dictionary_ids(spark, data_dir)
-    flagged = sp.flag_unknown_ids(parsed, left, right)
-    bad = {r["file"] for r in flagged.where(F.col("reason").isNotNull()).select("file").distinct().collect()}
-    every = sorted(r["file"] for r in lines.select("file").distinct().collect())
-    if bad:
-        log.warning("leaving out pair shards with malformed lines or unknown ids: %s", sorted(bad))
-    return [f for f in every if f not in bad]
-
+def usable_pairs(
+    spark: SparkSession, data_dir: str, out: str, files=None, default_id: int | None = None, strict: bool = False
+) -> DataFrame:
+    """Every pair line of the matched shards that parses and names known ids.
 
-def _strict_pairs(spark: SparkSession, data_dir: str, files, default_id: int | None) -> DataFrame:
+    Other lines go to ``out/quarantine`` with their file, line number and reason, or fail the
+    job with ``strict``.
+    """
     lines = read_table(spark, data_dir, "pair_lines")
-    if files is None:
-        files = _clean_pair_files(spark, data_dir, default_id)
-    lines = lines.where(F.col("file").isin([files] if isinstance(files, str) else list(files)))
+    if files is not None:
+        lines = lines.where(F.col("file").isin([files] if isinstance(files, str) else list(files)))
     parsed = sp.parse_pair_lines(lines, default_id=default_id)
     left, right = dictionary_ids(spark, data_dir)
     flagged = sp.flag_unknown_ids(parsed, left, right)
-    sp.require_well_formed(flagged)
-    return flagged.select("file", "line_no", "left_id", "right_id")
+    if strict:
+        sp.require_well_formed(flagged)
+    flagged.where(F.col("reason").isNotNull()).select("file", "line_no", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return flagged.where(F.col("reason").isNull()).select("file", "line_no", "left_id", "right_id")
 
 
 def train_sharded(
@@ -336,15 +336,16 @@ def train_sharded(
     seed: int = 0,
     out: str | None = None,
     chunk_pairs: int = 16_384,
+    strict: bool = False,
 ) -> DataFrame:
     """Learn address and site vectors with independent workers: side, id, vec, bias.
 
-    ``files`` names the pair shards; by default every shard whose lines all parse and name
-    known ids (others are logged and left out). Checkpoints, logs, the loss curve and the norm
+    ``files`` names the pair shards, by default all; lines that do not parse or name unknown ids
+    are quarantined under ``out``. Checkpoints, logs, the loss curve and the norm
     summary are written under ``out``; a rerun with the same ``out`` resumes.
     """
     out = out or job_dir(spark, "train_sharded")
-    pairs = _strict_pairs(spark, data_dir, files, None)
+    pairs = usable_pairs(spark, data_dir, out, files, None, strict)
     start = init_embeddings(spark, data_dir, seed, width)
     return train_pairs(spark, pairs, start, vocabulary_size(spark, data_dir), out, batch_size, workers, chunk_pairs, seed=seed)
 
@@ -361,6 +362,7 @@ def train_lockstep(
     segment_rounds: int = 200,
     seed: int = 0,
     out: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Learn the vectors in lock-step rounds: every round takes the next batch of each worker,
     computes both against the same tables and applies both. Empty id fields read as 1.
@@ -371,7 +373,7 @@ def train_lockstep(
     from skewkit.operators import ranking, trainer
 
     out = out or job_dir(spark, "train_lockstep")
-    pairs = _strict_pairs(spark, data_dir, files, 1)
+    pairs = usable_pairs(spark, data_dir, out, files, 1, strict)
     by_worker = pairs.join(F.broadcast(_file_workers(pairs, workers, spark)), "file")
     per_epoch = by_worker.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     ranked = ranking.positions(per_epoch, ["epoch", "worker"], [F.col("file"), F.col("line_no")])
@@ -429,7 +431,7 @@ def pair_loss_eval(
     """Held-out sampled-softmax loss of the starting tables and of tables trained on the other
     pairs: model, pairs, batches, mean_loss. A lower trained loss means training generalises."""
     out = out or job_dir(spark, "pair_loss_eval")
-    pairs = _strict_pairs(spark, data_dir, None, None)
+    pairs = usable_pairs(spark, data_dir, out)
     train_set, held = holdout_split(pairs, holdout, seed)
     V = vocabulary_size(spark, data_dir)
     start = init_embeddings(spark, data_dir, seed, width)

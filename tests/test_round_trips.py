@@ -53,10 +53,48 @@ def test_lookup_fails_on_an_unknown_left_id(spark):
     # A made-up input table holding only id 0, so every other left id is unknown.
     left = spark.createDataFrame([(0, [0.1, 0.2])], "id bigint, vec array<double>")
     with pytest.raises(KeyError):
-        training.embedding_lookup(spark, d, left)
+        training.embedding_lookup(spark, d, left, strict=True)
 
 
-def test_fits_refuse_mixed_widths(spark, tmp_out):
+def test_loads_append_and_quarantine(spark, tmp_out):
+    from skewkit.plans import loads
+
+    rows = [("a", 1, "10.0.0.1\tx.test\t3\t0.5"), ("a", 2, "10.0.0.1\tx.test\tmany\t0.5"), ("b", 1, "\t\t\t")]
+    lines = spark.createDataFrame([(*r, "scored_pairs") for r in rows], "file string, line_no bigint, line string, target string")
+    lines.write.parquet(f"{tmp_out}/load_lines.parquet")
+    for n in (1, 2):
+        assert loads.load_scored_pairs(spark, tmp_out, f"{tmp_out}/out").count() == 2
+        assert spark.read.parquet(f"{tmp_out}/out/scored_pairs").count() == 2 * n
+    bad = spark.read.parquet(f"{tmp_out}/out/scored_pairs_quarantine").first()
+    assert (bad.file, bad.line_no, bad.reason) == ("a", 2, "bad_num")
+
+
+def test_saving_centres_again_replaces_them(spark, tmp_out):
+    import numpy as np
+
+    from skewkit.operators import spherical as sph
+
+    for k, x in ((2, 1.0), (3, 1.0), (2, 5.0)):
+        sph.save_centres(sph.centres_frame(spark, k, np.full((k, 2), x), [1] * k), f"{tmp_out}/c")
+    assert sorted((r.k, r.centroid[0]) for r in sph.load_centres(spark, f"{tmp_out}/c").collect()) == [(2, 5.0)] * 2 + [(3, 1.0)] * 3
+
+
+def test_stopped_save_leaves_the_earlier_checkpoint(spark, tmp_out):
+    from skewkit.operators import embed
+
+    embed.save_checkpoint(spark, tmp_out, 1, {"t": spark.range(3)})
+    broken = spark.range(5).selectExpr("raise_error('stopped') AS id")
+    try:
+        embed.save_checkpoint(spark, tmp_out, 1, {"t": broken})
+    except Exception as e:
+        assert "stopped" in str(e)
+    step, folder = embed.latest_checkpoint(spark, tmp_out)
+    assert step == 1 and embed.load_checkpoint(spark, folder, "t").count() == 3
+    embed.save_checkpoint(spark, tmp_out, 1, {"t": spark.range(7)})
+    assert embed.load_checkpoint(spark, embed.latest_checkpoint(spark, tmp_out)[1], "t").count() == 7
+
+
+def test_vectors_of_other_widths_are_quarantined(spark, tmp_out):
     import pytest
 
     from skewkit.plans import clusters
@@ -65,4 +103,6 @@ def test_fits_refuse_mixed_widths(spark, tmp_out):
     rows = [("f", 1, "a\t1\t1\t2"), ("f", 2, "b\t1\t1\t2\t3")]
     spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(f"{tmp_out}/vector_lines.parquet")
     with pytest.raises(ValueError):
-        clusters.strict_vectors(spark, tmp_out)
+        clusters.usable_vectors(spark, tmp_out, tmp_out, strict=True, width=3)
+    clean = clusters.usable_vectors(spark, tmp_out, tmp_out, width=3)
+    assert clean.count() == 1 and spark.read.parquet(f"{tmp_out}/quarantine").count() == 1
