@@ -31,7 +31,7 @@ WORDS = regex.compile(
 )
 #: A single space between two other characters always begins a word.
 ALONE = re.compile(r"(?<=\S) (?=\S)")
-RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
+RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 BESIDE_SPACE = [x for c in " \n\t\r" for x in (f" {c}", f"{c} ")]
 MEMO_PIECES = 200_000
 BATCH_BYTES = 3 << 20
