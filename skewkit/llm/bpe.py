@@ -149,6 +149,8 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
 class Encoder:
     """Encodes texts, remembering the ids of the pieces between single spaces."""
 
+    memo_pieces = MEMO_PIECES
+
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
@@ -173,15 +175,15 @@ class Encoder:
         for p in pieces:
             (whole if p.isalpha() else mixed).append(p)
         cut = [WORDS.findall(p[1:] if p[0] == FIRST else " " + p) for p in mixed]
-        words = [" " + p for p in whole]
-        words += set().union(*cut).difference(words)
-        found = self.encode_words(words)
-        self.known.update(zip(whole, found))
-        ids = dict(zip(words, found)).__getitem__
+        # Every word is remembered as the piece that holds only this word.
+        piece_of = {w: w[1:] if w[0] == " " else FIRST + w for w in set().union(*cut)}
+        new = {*whole, *piece_of.values()}.difference(self.known)
+        self.known.update(zip(new, self.encode_words([p[1:] if p[:1] == FIRST else " " + p for p in new])))
+        ids = {w: self.known[p] for w, p in piece_of.items()}.__getitem__
         self.known.update((p, b"".join(map(ids, ws))) for p, ws in zip(mixed, cut))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > MEMO_PIECES:
+        if len(self.known) > self.memo_pieces:
             self.known.clear()
         # Per text: lists of pieces, with the ids of added tokens between them.
         parts: list[list[list[str] | bytes]] = []

@@ -12,6 +12,8 @@ documents of a block, where it starts in the whole, its bit offsets and its bits
 from __future__ import annotations
 
 import os
+import struct
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +107,8 @@ class Decoder:
 class LibraryEncoder(Encoder):
     """Encodes with the tokenizers library, each distinct word once while it is remembered."""
 
+    memo_pieces = 600_000
+
     def __init__(self, source: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         from tokenizers import Tokenizer
@@ -116,7 +120,13 @@ class LibraryEncoder(Encoder):
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+
+
+@lru_cache(maxsize=1)
+def library_encoder(source: str) -> LibraryEncoder:
+    """One encoder for all tasks of a Python worker, so that later ones find its words known."""
+    return LibraryEncoder(source)
 
 
 BLOCK = "part int, before long, n long, doc_ids array<long>, lengths array<long>"
@@ -142,7 +152,7 @@ def _ids_of(planes: bytes, n: int) -> np.ndarray:
 
 def _encode_sorted(source: str, end_id: int):
     def run(batches):
-        encoder, part, before = LibraryEncoder(source), TaskContext.get().partitionId(), 0
+        encoder, part, before = library_encoder(source), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(4, "little")
         docs, ids, held = [], [], 0
         for batch in batches:
