@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterable
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -184,7 +185,8 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > self.memo_pieces:
-            self.known.clear()
+            # Frequent pieces were met early, so the older half is the one to keep.
+            self.known = dict(islice(self.known.items(), self.memo_pieces // 2))
         # Per text: lists of pieces, with the ids of added tokens between them.
         parts: list[list[list[str] | bytes]] = []
         for text in texts:
