@@ -106,3 +106,12 @@ def test_vectors_of_other_widths_are_quarantined(spark, tmp_out):
         clusters.usable_vectors(spark, tmp_out, tmp_out, strict=True, width=3)
     clean = clusters.usable_vectors(spark, tmp_out, tmp_out, width=3)
     assert clean.count() == 1 and spark.read.parquet(f"{tmp_out}/quarantine").count() == 1
+
+
+def test_shard_names_are_kept_as_written(spark, tmp_path):
+    from skewkit.sources.shards import scan_text_shards, write_text_shards
+
+    rows = [("001", 1, "a"), ("001", 2, ""), ("2026-03-01", 1, "b\t")]
+    write_text_shards(spark.createDataFrame(rows, "file string, line_no long, line string"), str(tmp_path / "shards"))
+    found = scan_text_shards(spark, str(tmp_path / "shards")).collect()
+    assert sorted(tuple(r) for r in found) == rows
