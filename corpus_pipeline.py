@@ -14,17 +14,14 @@ from skewkit.llm.bpe import encode_texts, n_tokens, read_tokenizer
 from skewkit.llm.decontamination import contamination
 from skewkit.llm.personal_data import mask_personal_data
 from skewkit.llm.simhash import near_duplicates
-from skewkit.llm.toxicity import fit_toxicity, score_toxicity
+from skewkit.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from skewkit.session import job_dir
 
-#: Documents more likely toxic than not are rejected.
-REJECT_FROM = 0.5
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic, judged by a model learnt from the table ``labels``."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < REJECT_FROM).select(*docs.columns)
+    return score_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

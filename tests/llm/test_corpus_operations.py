@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skewkit.llm import bpe, chat_format, decontamination, fingerprints, id_files, personal_data, sharding, simhash, toxicity, url_filter
 
 SYLLABLES = ["ka", "lo", "mi", "ru", "te", "na", "so", "vi"]
@@ -186,6 +187,15 @@ def test_fingerprints_estimate_likeness(docs, texts):
     errors = [r.s - len(sets[r.a] & sets[r.b]) / len(sets[r.a] | sets[r.b]) for r in pairs.collect()]
     assert np.sqrt(np.mean(np.square(errors))) < 0.05 and abs(np.mean(errors)) < 0.02
 
+@pytest.mark.parametrize(("probability", "kept"), [(0.29, 1), (0.31, 0), (0.49, 0)])
+def test_pipeline_rejects_from_the_toxicity_limit(spark, tmp_out, monkeypatch, probability, kept):
+    model = toxicity.ToxicityModel(np.zeros(2 << toxicity.BUCKET_BITS), 1.0, 1.0, 0.0, float(np.log(probability / (1 - probability))))
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: model)
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    assert corpus_pipeline.reject_toxic(spark, one, tmp_out).count() == kept
+
+
 
 def test_shards_move_only_into_the_new_one(docs, texts):
     tree = sharding.even_tree(12)
