@@ -49,29 +49,32 @@ def benchmark_phrases(items: DataFrame, words: int = PHRASE_WORDS) -> DataFrame:
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings ``(doc_id, n_words, pos, term_id)`` of the corpus for ``terms (term, term_id)``.
+    """Postings ``(doc_id, row, n_words, pos, term_id)`` of the corpus for ``terms (term, term_id)``.
+
+    ``row`` tells apart the texts of rows that repeat a doc_id.
 
     Each document's last piece is kept in any case, with a null term_id if it is no term, so that
     the index also knows every document and its number of words.
     """
     path = job_dir(docs.sparkSession, "postings")
-    pieces = docs.select("doc_id", word_pieces(F.col("text")).alias("w")).select("doc_id", "w", F.posexplode("w").alias("pos", "term"))
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), word_pieces(F.col("text")).alias("w"))
+    pieces = texts.select("doc_id", "row", "w", F.posexplode("w").alias("pos", "term"))
     last = F.size("w") - 1
     n_words = F.size("w") - (F.element_at("w", 1) == "").cast("int") - ((last > 0) & (F.element_at("w", -1) == "")).cast("int")
     found = pieces.join(_small(terms, terms.count()), "term", "left").where(F.col("term_id").isNotNull() | (F.col("pos") == last))
-    found.select("doc_id", n_words.alias("n_words"), "pos", "term_id").write.parquet(path)
+    found.select("doc_id", "row", n_words.alias("n_words"), "pos", "term_id").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Occurrences ``(doc_id, phrase_id, start, n)`` of ``phrases (phrase_id, off, n, term_id)``.
 
-    ``phrases`` has a row for each of a phrase's n words. With ``slop`` 0 all words must stand in
+    A phrase is found within one row's text. ``phrases`` has a row for each of a phrase's n words. With ``slop`` 0 all words must stand in
     order without gaps; otherwise each may be up to ``slop`` places from where the phrase's rarest
     word puts it.
     """
     path = job_dir(index.sparkSession, "alignments")
-    postings = index.where("term_id is not null").select("doc_id", "pos", "term_id")
+    postings = index.where("term_id is not null").select("doc_id", "row", "pos", "term_id")
     counts = postings.groupBy("term_id").agg(F.count("*").alias("freq"))
     by_rarity = Window.partitionBy("phrase_id").orderBy("freq", "off")
     ranked = phrases.join(counts, "term_id", "left").fillna(0, ["freq"]).withColumn("rank", F.row_number().over(by_rarity))
@@ -81,7 +84,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     rarest = ranked.where(F.col("rank") <= lists).select("phrase_id", "off", "n", "term_id")
     aligned = (
         postings.join(_small(rarest, n_ranked), "term_id")
-        .groupBy("doc_id", "phrase_id", "n", (F.col("pos") - F.col("off")).alias("start"))
+        .groupBy("doc_id", "row", "phrase_id", "n", (F.col("pos") - F.col("off")).alias("start"))
         .agg(F.count("*").alias("met")).where(F.col("met") == F.least(F.lit(lists), "n")).drop("met")
     )
     aligned.write.parquet(f"{path}/aligned")
@@ -91,10 +94,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     places = F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0)
     wanted = wanted.select("*", places.alias("shift")).withColumn("pos", F.expr("start + off + shift"))
     # Only documents with an alignment send their postings through the shuffle.
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(DOCUMENT_BUCKETS)).alias("bucket")
-    in_question = postings.withColumn("bucket", bucket).join(F.broadcast(aligned.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
+    bucket = F.pmod(F.xxhash64("row"), F.lit(DOCUMENT_BUCKETS)).alias("bucket")
+    in_question = postings.withColumn("bucket", bucket).join(F.broadcast(aligned.select(bucket).distinct()), "bucket", "left_semi").drop("bucket", "doc_id")
     checked = (
-        wanted.join(in_question, ["doc_id", "pos", "term_id"]).groupBy("doc_id", "phrase_id", "n", "start")
+        wanted.join(in_question, ["row", "pos", "term_id"]).groupBy("doc_id", "row", "phrase_id", "n", "start")
         .agg(F.count_distinct("off").alias("met") if slop else F.count("*").alias("met"))
         .where(F.col("met") == F.col("n") - lists).drop("met")
     )

@@ -138,6 +138,17 @@ def test_contamination_equals_brute_force(spark, docs, texts, empty):
     assert decontamination.contamination(moved, item, slop=1).first().n_hit > 0
 
 
+@pytest.mark.parametrize("slop", [0, 1])
+def test_contamination_of_repeated_rows(spark, slop):
+    passage = "alpha beta gamma delta epsilon"
+    # Document 3 has the passage in neither text, only in both laid over each other.
+    rows = [(1, f"so {passage} it goes")] * 2 + [(2, passage), (3, "alpha beta x x x"), (3, "x x gamma delta epsilon")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage), (8, "goes")], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.item_ids) for r in decontamination.contamination(df, items, slop=slop).collect()}
+    assert got == {1: (6, ["7", "8"]), 2: (5, ["7"]), 3: (0, [])}
+
+
 def test_personal_data_by_pattern_and_context(spark, docs):
     made = [f"call me at +1 555 123 45{i:02d} today" for i in range(9)] + ["please call me at 555-0199 now", "a@b.c@d.e 1.2.3.4 999.1.1.1", "ä 4111 1111 1111 1111"]
     df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(made)], "doc_id long, text string, spans string")
