@@ -71,21 +71,27 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _tagged(kind: str | None, spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(F.lit(kind).cast("string").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+
+
 def _found(text: Column) -> Column:
-    """Spans of all fixed patterns, kind by kind, then other candidates with a null kind."""
+    """Spans of all fixed patterns, kind by kind."""
     none = F.array().cast(f"array<{_SPAN}>")
     has = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
     digit = text.rlike("[0-9]")
 
-    def tagged(kind: str | None, spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(F.lit(kind).cast("string").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
-
     parts = [
-        tagged(k, F.filter(F.when(has.get(k, digit), _matches(text, p)).otherwise(none), _valid_as(k)))
+        _tagged(k, F.filter(F.when(has.get(k, digit), _matches(text, p)).otherwise(none), _valid_as(k)))
         for k, p in PATTERNS.items()
     ]
-    other = F.when(digit | has["email"], _matches(text, CANDIDATE)).otherwise(none)
-    return F.concat(*parts, tagged(None, other))
+    return F.concat(*parts)
+
+
+def _others(text: Column, found: Column) -> Column:
+    """Candidates with a null kind, without those that overlap one of the spans ``found``."""
+    spans = F.when(text.rlike("[0-9@]"), _matches(text, CANDIDATE)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return _tagged(None, F.filter(spans, lambda s: ~F.exists(found, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))))
 
 
 def _mentions(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -96,6 +102,8 @@ def _mentions(docs: DataFrame, keep: list[str]) -> DataFrame:
     path = job_dir(docs.sparkSession, "mentions")
     kept = F.struct(*[docs[c] for c in keep]).alias("doc")
     spans = docs.select(kept, F.coalesce("text", F.lit("")).alias("text")).withColumn("found", _found(F.col("text")))
+    # Parts of a known identifier are no values of their own, which would count against its pattern.
+    spans = spans.withColumn("found", F.concat("found", _others(F.col("text"), F.col("found"))))
 
     def with_context(s):
         near = F.substr(F.col("text"), F.greatest(F.lit(1), s["start"] - (CONTEXT_CHARS - 1)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
@@ -146,11 +154,8 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     each = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     patterns = trusted_patterns(each.select("before", "value", "kind"))
     base = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()), lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    # A learnt span may not overlap one of the fixed patterns.
-    new = rows.select("row", base.alias("base"), F.explode(F.filter("mentions", lambda m: m["kind"].isNull())).alias("m"))
-    clear = ~F.exists("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
     learnt = (
-        new.where(clear).select("row", F.col("m.before").alias("before"), "m.start", "m.end").join(patterns, "before")
+        each.where("kind is null").select("row", "before", "start", "end").join(patterns, "before")
         .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("learnt"))
     )
     place = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])

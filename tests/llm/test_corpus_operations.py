@@ -160,6 +160,17 @@ def test_personal_data_by_pattern_and_context(spark, docs):
     assert personal_data.mask_personal_data(docs).count() == docs.count()
 
 
+def test_context_is_learnt_from_identifiers_in_prose(spark):
+    # Made-up addresses and card numbers, followed by punctuation or written in groups.
+    mails = [f"please write to ann{i}@example.org{end} thanks" for i, end in enumerate([",", ".", ";", ",", ".", ")"])]
+    cards = [f"charged to card {c} today" for c in ("4111 1111 1111 1111", "5500 0000 0000 0004", "6011 0000 0000 0004", "3530 1113 3330 0000")]
+    made = [*mails, *cards, "please write to ann(at)example2 thanks", "charged to card no-4417-x today"]
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r.doc.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(df).collect()}
+    assert got[10] == [("email", 16, 31)] and got[11] == [("card", 16, 25)]
+    assert all(len(got[i]) == 1 for i in range(10))
+
+
 def test_toxicity_on_unseen_texts(spark, empty):
     rng = random.Random(3)
     rows = [(i, words(rng, 60), int(i % 5 == 0)) for i in range(1500)]
