@@ -24,25 +24,32 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return score_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id.
+def _with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``__row``, written so that every later reading sees the same keys.
 
-    Rows without a doc_id stay, as none of them can be named; of rows that repeat one, one stays.
+    A doc_id can be null or repeated, so it cannot say which row to drop.
     """
-    found = near_duplicates(docs)
-    extra = found.where("doc_id <> component").select("doc_id").distinct()
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = repeated.join(extra, "doc_id", "left_anti")
-    if repeated.isEmpty():  # the usual case needs no second look at the texts
-        return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
-    single = docs.join(extra.union(repeated), "doc_id", "left_anti")
-    return single.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    path = job_dir(spark, "keyed")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest doc_id, if any has one."""
+    keyed = _with_row_key(spark, docs)
+    ids = keyed.select("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row").alias("place"))
+    groups = near_duplicates(keyed, "__row").join(ids, "__row").groupBy("component")
+    first = groups.agg(F.min("place").alias("place")).select("place.__row")
+    extra = keyed.select("__row").join(first, "__row", "left_anti")
+    return keyed.join(extra, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no passage of the table ``benchmark``."""
-    found = contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_row_key(spark, docs)
+    found = contamination(keyed.select(F.col("__row").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("__row"))
+    return keyed.join(hit, "__row", "left_anti").select(*docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

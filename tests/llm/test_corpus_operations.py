@@ -187,6 +187,27 @@ def test_toxicity_on_unseen_texts(spark, empty):
     assert 0 <= toxicity.score_toxicity(df.limit(1), none).first().toxicity <= 1
 
 
+@pytest.mark.parametrize(("probability", "kept"), [(0.29, 1), (0.31, 0), (0.49, 0)])
+def test_pipeline_rejects_from_the_toxicity_limit(spark, tmp_out, monkeypatch, probability, kept):
+    model = toxicity.ToxicityModel(np.zeros(2 << toxicity.BUCKET_BITS), 1.0, 1.0, 0.0, float(np.log(probability / (1 - probability))))
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: model)
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    assert corpus_pipeline.reject_toxic(spark, one, tmp_out).count() == kept
+
+
+def test_pipeline_tells_rows_apart_without_doc_ids(spark, tmp_out):
+    rng = random.Random(5)
+    a, b, c, d, e, passage = (" ".join(words(rng, 40)) for _ in range(6))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (None, e), (None, e), (None, a), (3, passage), (None, passage + " more")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_out}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, df, tmp_out)
+    assert sorted(map(str, clean.collect())) == sorted(map(str, df.where(~F.contains("text", F.lit(passage))).collect()))
+    single = {(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, clean, tmp_out).collect()}
+    assert single == {(1, a), (2, b), (3, c), (3, d), (None, e)}
+
+
 def test_segments_equal_definition():
     rng = np.random.default_rng(1)
     for _ in range(200):
@@ -209,15 +230,6 @@ def test_fingerprints_estimate_likeness(docs, texts):
     errors = [r.s - len(sets[r.a] & sets[r.b]) / len(sets[r.a] | sets[r.b]) for r in pairs.collect()]
     assert np.sqrt(np.mean(np.square(errors))) < 0.05 and abs(np.mean(errors)) < 0.02
 
-@pytest.mark.parametrize(("probability", "kept"), [(0.29, 1), (0.31, 0), (0.49, 0)])
-def test_pipeline_rejects_from_the_toxicity_limit(spark, tmp_out, monkeypatch, probability, kept):
-    model = toxicity.ToxicityModel(np.zeros(2 << toxicity.BUCKET_BITS), 1.0, 1.0, 0.0, float(np.log(probability / (1 - probability))))
-    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: model)
-    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
-    one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
-    assert corpus_pipeline.reject_toxic(spark, one, tmp_out).count() == kept
-
-
 
 def test_shards_move_only_into_the_new_one(docs, texts):
     tree = sharding.even_tree(12)
