@@ -358,14 +358,15 @@ def train_lockstep(
     batch_size: int = 100,
     epochs: int = 2,
     workers: int = 2,
-    max_rounds: int = 10_000,
+    max_rounds: int | None = None,
     segment_rounds: int = 200,
     seed: int = 0,
     out: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Learn the vectors in lock-step rounds: every round takes the next batch of each worker,
-    computes both against the same tables and applies both. Empty id fields read as 1.
+    computes both against the same tables and applies both. Empty id fields read as 1. Every pair
+    is used once per epoch, unless ``max_rounds`` ends the training earlier.
 
     Rounds are sequential by definition, so each Spark round runs ``segment_rounds`` of them in
     one task on the rows they touch.
@@ -388,7 +389,9 @@ def train_lockstep(
         (F.col("epoch").cast("bigint") * F.lit(10**12) + F.col("pos")).alias("pos"),
         "left_id",
         "right_id",
-    ).where(F.col("step") < F.lit(max_rounds))
+    )
+    if max_rounds is not None:
+        steps = steps.where(F.col("step") < F.lit(max_rounds))
     V = vocabulary_size(spark, data_dir)
     steps = _with_negatives(steps, V, seed)
     steps.write.mode("overwrite").parquet(f"{out}/steps")
