@@ -52,3 +52,11 @@ def positions(
         "__pid", "__id", "__first", "__off"
     )
 
+
+def top_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, with their ``rank`` from 1.
+
+    Spark cuts every group to ``n`` rows inside each task before it shuffles them.
+    """
+    place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order))
+    return df.withColumn("rank", place).where(F.col("rank") <= n)

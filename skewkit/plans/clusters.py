@@ -20,6 +20,7 @@ from skewkit.operators import kmeans as km
 from skewkit.operators import nearest
 from skewkit.operators import skew
 from skewkit.operators import spherical as sph
+from skewkit.operators.neighbours import neighbours_in_clusters
 from skewkit.plans.tables import read_table
 from skewkit.session import job_dir
 from skewkit.sources import vectors as sv
@@ -216,6 +217,30 @@ def cluster_exemplars(spark: SparkSession, data_dir: str, k: int = REPORT_K, top
     )
 
 
+def site_neighbours(spark: SparkSession, data_dir: str, k: int = REPORT_K, n: int = 10) -> DataFrame:
+    """The ``n`` nearest other sites of each site within its cluster: cluster, site, rank, neighbour, cosine.
+
+    Clusters are those of the cluster report with ``k`` centres. A site with vectors in two clusters is
+    ranked in each.
+    """
+    units = _units(spark, data_dir)
+    labelled = sph.cosine_assign(spark, units.withColumn("point", F.col("unit")), _first_unit_centres(units, k), ["key", "point"])
+    return neighbours_in_clusters(labelled.withColumnRenamed("point", "unit"), n).withColumnRenamed("key", "site")
+
+
+def label_with_saved_centres(spark: SparkSession, data_dir: str, centres: str, k: int) -> DataFrame:
+    """Label every clean, non-zero vector line with the ``k`` centres saved under ``centres``:
+    file, line_no, site, cluster, dist."""
+    rows = sph.load_centres(spark, centres, k).orderBy("cluster").collect()
+    if not rows:
+        raise FileNotFoundError(f"no centres for k={k} under {centres}")
+    ids = F.array(*[F.lit(r["cluster"]) for r in rows])
+    labelled = sph.cosine_assign(spark, _units(spark, data_dir), np.array([r["centroid"] for r in rows]), ["file", "line_no", "key"])
+    return labelled.select(
+        "file", "line_no", F.col("key").alias("site"), F.element_at(ids, F.col("cluster") + 1).alias("cluster"), F.round("dist", 9).alias("dist")
+    )
+
+
 def cluster_site_categories(spark: SparkSession, data_dir: str, k: int = REPORT_K) -> DataFrame:
     """Joined report x catalog rows per (cluster, category), and the distinct sites among them.
 
@@ -453,6 +478,17 @@ ranked AS (
 SELECT cluster, CAST(rank AS INTEGER) AS rank, file, line_no, site, cosine FROM ranked WHERE rank <= 5
 """
 
+SITE_NEIGHBOURS_SQL = f"""
+WITH {CLEAN_VECTORS_CTE},
+lines AS (SELECT l.cluster, l.key, u.unit FROM labelled l JOIN units u USING (file, line_no)),
+cosines AS (
+  SELECT a.cluster, a.key AS site, b.key AS neighbour, round(max(list_inner_product(a.unit, b.unit)), 9) AS cosine
+  FROM lines a JOIN lines b ON a.cluster = b.cluster AND a.key <> b.key GROUP BY a.cluster, a.key, b.key
+)
+SELECT cluster, site, CAST(row_number() OVER (PARTITION BY cluster, site ORDER BY cosine DESC, neighbour) AS INTEGER) AS rank, neighbour, cosine
+FROM cosines QUALIFY rank <= 10
+"""
+
 CLUSTER_SITE_CATEGORIES_SQL = f"""
 WITH {CLEAN_VECTORS_CTE}
 SELECT l.cluster, c.category, count(*) AS rows, count(DISTINCT l.key) AS sites

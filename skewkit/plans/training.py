@@ -450,7 +450,7 @@ def pair_loss_eval(
 _UNIFORM = "(('0x' || substr(md5({text}), 1, 13))::BIGINT / pow(2, 52))"
 
 
-def _init_sql(width: int, seed: int = 0) -> str:
+def init_embeddings_sql(width: int, seed: int = 0) -> str:
     u = _UNIFORM.format(text=f"'{seed}:' || side || ':' || CAST(id AS VARCHAR) || ':' || CAST(j AS VARCHAR)")
     return f"""
 WITH ids AS (SELECT 'left' AS side, ip_id AS id FROM ip_dictionary UNION ALL SELECT 'right', site_id FROM site_dictionary)
@@ -460,10 +460,10 @@ FROM ids
 """
 
 
-INIT_EMBEDDINGS_SQL = _init_sql(400)
+INIT_EMBEDDINGS_SQL = init_embeddings_sql(400)
 
 EMBEDDING_CHECKPOINT_SQL = f"""
-SELECT *, CAST(0 AS BIGINT) AS step FROM ({_init_sql(8)})
+SELECT *, CAST(0 AS BIGINT) AS step FROM ({init_embeddings_sql(8)})
 """
 
 KNOWN_BATCHES_CTE = """
