@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +100,8 @@ def save_checkpoint(spark: SparkSession, root: str, step: int, tables: dict[str,
 
     The manifest is written last, in one small file created in a single call, so a checkpoint
     is complete exactly when its manifest exists; a save stopped midway is ignored on restore.
-    Saving a step again leaves its earlier save alone; the later one is restored.
+    Saving a step again leaves its earlier save alone; the later one is restored. If ``table`` holds
+    changed rows only, ``extra["earlier"]`` lists the folders they are to be merged with.
     """
     base = f"{root.rstrip('/')}/step={step:012d}.{time.time_ns():020d}"
     for name, df in tables.items():
@@ -136,6 +138,43 @@ def load_checkpoint(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}")
 
 
+def checkpoint_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that make up the embedding tables of a checkpoint: a whole one, then changed rows."""
+    fs, _, jvm = _fs(spark, folder)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{MANIFEST}"))
+    try:
+        manifest = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return [*manifest.get("earlier", []), f"{folder}/table"]
+
+
+def merged_parts(spark: SparkSession, parts: list[str]) -> DataFrame:
+    """``side, id, vec, bias`` of a whole table with the rows of later parts in place of its own.
+
+    A row that no later part holds is read as it was written, bit for bit.
+    """
+    base = spark.read.parquet(parts[0])
+    if len(parts) == 1:
+        return base
+    later = [spark.read.parquet(p).withColumn("part", F.lit(i)) for i, p in enumerate(parts[1:])]
+    row = F.struct("vec", "bias")
+    newest = reduce(DataFrame.unionByName, later).groupBy("side", "id").agg(F.max_by(row, "part").alias("row")).select("side", "id", "row.*")
+    return base.join(newest.select("side", "id"), ["side", "id"], "left_anti").unionByName(newest)
+
+
+def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The embedding tables of a checkpoint, changed rows merged in."""
+    return merged_parts(spark, checkpoint_parts(spark, folder))
+
+
+def delete_checkpoints(spark: SparkSession, folders: list[str]) -> None:
+    """Delete checkpoints that the caller saved earlier in the same run and no longer needs."""
+    for folder in folders:
+        fs, path, _ = _fs(spark, folder)
+        fs.delete(path, True)
+
+
 TABLE_SCHEMA = T.StructType(
     [
         T.StructField("side", T.StringType(), False),

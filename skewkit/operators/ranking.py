@@ -60,3 +60,18 @@ def top_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n:
     """
     place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order))
     return df.withColumn("rank", place).where(F.col("rank") <= n)
+
+
+def shuffled(pos: Column, n: Column, key: Column, rounds: int = 24) -> Column:
+    """A place in ``[0, n)`` for each position in ``[0, n)``: a permutation drawn by ``key``.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway 2012). Each round pairs every position
+    with another one and swaps the two or not, as a hash decides that is the same for both. Rows are
+    shuffled by arithmetic on their own position, without a sort.
+    """
+
+    def swap_or_not(x: Column, i: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(key, i), n) - x, n)
+        return F.when(F.xxhash64(key, i, F.greatest(x, other)) < 0, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(rounds - 1)), pos.cast("long"), swap_or_not)

@@ -8,6 +8,7 @@ jobs that evaluate or update them take the tables as arguments.
 from __future__ import annotations
 
 import logging
+import math
 import time
 
 from pyspark import StorageLevel
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.functions.vectors import dot
-from skewkit.operators import embed, skew, softmax
+from skewkit.operators import embed, skew, softmax, vocab
+from skewkit.plans.pairs import extend_dictionaries, file_workers
 from skewkit.plans.tables import read_table
 from skewkit.session import job_dir
 from skewkit.sources import pairs as sp
@@ -131,7 +133,7 @@ def restore_tables(spark: SparkSession, root: str) -> DataFrame:
     if latest is None:
         raise FileNotFoundError(f"no complete checkpoint under {root}")
     step, folder = latest
-    return embed.load_checkpoint(spark, folder, "table").withColumn("step", F.lit(step).cast("bigint"))
+    return embed.load_table(spark, folder).withColumn("step", F.lit(step).cast("bigint"))
 
 
 def embedding_lookup(
@@ -252,9 +254,8 @@ def _with_negatives(steps: DataFrame, V: int, seed: int) -> DataFrame:
     )
 
 
-def _file_workers(pairs: DataFrame, workers: int, spark: SparkSession) -> DataFrame:
-    files = sorted(r["file"] for r in pairs.select("file").distinct().collect())
-    return spark.createDataFrame([(f, i % workers) for i, f in enumerate(files)], "file string, worker int")
+# A worker's pairs are spread over more groups where they would otherwise need more rounds than this.
+MAX_ROUNDS = 64
 
 
 def train_pairs(
@@ -268,35 +269,61 @@ def train_pairs(
     chunk_pairs: int = 16_384,
     seed: int = 0,
     rate: float = 1.0,
+    stop_after: int | None = None,
+    earlier: list[str] | None = None,
 ) -> DataFrame:
-    """Independent workers: the i-th file goes to worker i mod ``workers``; each worker runs
-    sequential mini-batch SGD over its pairs in (file, line_no) order, ``chunk_pairs`` pairs per
-    round, and the rounds merge the workers' changes (see :mod:`skewkit.operators.trainer`).
+    """Independent workers: the i-th file goes to worker i mod ``workers``, whose pairs are shuffled.
+
+    A group takes ``chunk_pairs`` pairs per round and runs sequential mini-batch SGD over them; the
+    rounds merge the groups' changes (see :mod:`skewkit.operators.trainer`). Each worker is one group,
+    or as many as keep the training within ``MAX_ROUNDS`` rounds, so parallelism grows with the pairs.
 
-    Writes the per-round logs, a loss curve and the norm summary of the result under ``out``.
+    While training runs, every round adds each worker's mean loss and speed to ``out/progress`` and the
+    norm summary of both tables to ``out/norms``. The loss curve and the final norm summary follow at
+    the end. ``stop_after`` ends the run after so many rounds; a rerun resumes there.
     """
     from skewkit.operators import ranking, trainer
 
     chunk = max(batch_size, chunk_pairs // batch_size * batch_size)
-    by_worker = pairs.join(F.broadcast(_file_workers(pairs, workers, spark)), "file")
-    ranked = ranking.positions(by_worker, ["worker"], [F.col("file"), F.col("line_no")])
-    steps = ranked.select(
-        (F.col("pos") / F.lit(chunk)).cast("bigint").alias("round"),
-        F.col("worker").cast("bigint").alias("grp"),
-        (F.col("pos") / F.lit(batch_size)).cast("bigint").alias("step"),
+    ranked = ranking.positions(file_workers(pairs, workers), ["worker"], [F.col("file"), F.col("line_no")])
+    sizes = ranked.groupBy("worker").agg(F.count("*").alias("size"))
+    groups = max(1, math.ceil((sizes.agg(F.max("size")).first()[0] or 0) / (chunk * MAX_ROUNDS)))
+    place = ranking.shuffled(F.col("pos"), F.col("size"), F.xxhash64(F.lit(seed), "worker"))
+    placed = ranked.join(F.broadcast(sizes), "worker").withColumn("pos", place)
+    nth = F.floor(F.col("pos") / F.lit(chunk)).cast("bigint")
+    steps = placed.select(
+        F.floor(nth / groups).cast("bigint").alias("round"),
+        (F.col("worker") * groups + nth % groups).cast("bigint").alias("grp"),
+        F.floor(F.col("pos") / F.lit(batch_size)).cast("bigint").alias("step"),
         F.lit(0).alias("sub"),
         "pos",
         "left_id",
         "right_id",
     )
-    steps = _with_negatives(steps, V, seed)
-    steps.write.mode("overwrite").parquet(f"{out}/steps")
+    _with_negatives(steps, V, seed).write.mode("overwrite").partitionBy("round").parquet(f"{out}/steps")
     steps = spark.read.parquet(f"{out}/steps")
-    final = trainer.train(spark, table, steps, V, f"{out}/ckpt", rate)
+
+    def report(r: int, folder: str) -> None:
+        _report_round(spark, out, r, folder, groups)
+
+    final = trainer.train(spark, table, steps, V, f"{out}/ckpt", rate, stop_after, earlier, report)
     _training_reports(spark, final, f"{out}/ckpt/log", batch_size, out)
     return final
 
 
+def _report_round(spark: SparkSession, out: str, r: int, folder: str, groups: int) -> None:
+    """Publish how training goes, once round ``r`` is saved under ``folder``."""
+    logs = spark.read.parquet(f"{out}/ckpt/log/round={r}")
+    worker = F.floor(F.col("grp") / groups).cast("int").alias("worker")
+    lines, seconds = F.sum(F.when(F.col("kind") == "time", F.col("pairs"))), F.sum("seconds")
+    progress = logs.groupBy(worker).agg(lines.alias("lines"), F.avg("loss").alias("mean_loss"), (lines / seconds).alias("lines_per_second"))
+    progress.write.mode("overwrite").parquet(f"{out}/progress/round={r}")
+    norms = embed.embedding_norms(embed.load_table(spark, folder))
+    embed.norm_summary(norms).write.mode("overwrite").parquet(f"{out}/norms/round={r}")
+    for row in spark.read.parquet(f"{out}/progress/round={r}").collect():
+        log.info("round %d, worker %d: %d lines, mean loss %.4f, %.0f lines per second", r, *row)
+
+
 def _training_reports(spark: SparkSession, final: DataFrame, log_path: str, batch_size: int, out: str) -> None:
     logs = spark.read.parquet(log_path)
     losses = logs.where(F.col("kind") == "loss").select(F.col("grp").cast("string").alias("file"), F.col("step").alias("batch"), "pairs", "loss", "round")
@@ -337,6 +364,7 @@ def train_sharded(
     out: str | None = None,
     chunk_pairs: int = 16_384,
     strict: bool = False,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Learn address and site vectors with independent workers: side, id, vec, bias.
 
@@ -347,7 +375,42 @@ def train_sharded(
     out = out or job_dir(spark, "train_sharded")
     pairs = usable_pairs(spark, data_dir, out, files, None, strict)
     start = init_embeddings(spark, data_dir, seed, width)
-    return train_pairs(spark, pairs, start, vocabulary_size(spark, data_dir), out, batch_size, workers, chunk_pairs, seed=seed)
+    return train_pairs(spark, pairs, start, vocabulary_size(spark, data_dir), out, batch_size, workers, chunk_pairs, seed, stop_after=stop_after)
+
+
+def embedding_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    checkpoint: str,
+    batch_size: int = 64,
+    workers: int = 10,
+    seed: int = 0,
+    out: str | None = None,
+) -> DataFrame:
+    """Continue training with the visit log from the latest checkpoint under ``checkpoint``:
+    side, id, key, vec, bias.
+
+    Known addresses and sites keep their ids and start from their saved vectors; new ones are added to
+    the dictionaries and start at random. Each visit with an address and a site is one pair. The given
+    checkpoint is only read: dictionaries, reports and checkpoints of this run go to ``out``, which
+    hold rows that changed and refer to the given checkpoint for all others.
+    """
+    out = out or job_dir(spark, "embedding_refresh")
+    latest = embed.latest_checkpoint(spark, checkpoint)
+    if latest is None:
+        raise FileNotFoundError(f"no complete checkpoint under {checkpoint}")
+    parts = embed.checkpoint_parts(spark, latest[1])
+    width = spark.read.parquet(parts[0]).select(F.size("vec")).first()[0]
+    dictionaries = extend_dictionaries(spark, data_dir, out)
+    side = {s: dictionaries.where(F.col("side") == s) for s in ("left", "right")}
+    added = embed.init_embeddings(side["left"].where("is_new"), side["right"].where("is_new"), width, seed)
+    lowest = {s: d.groupBy("key").agg(F.min("id").alias("id")) for s, d in side.items()}
+    visits = read_table(spark, data_dir, "visits").select("visit_id", "ip", "site")
+    pairs = vocab.encode(visits, lowest["left"], lowest["right"]).select(
+        F.pmod(F.xxhash64("visit_id"), F.lit(workers)).cast("string").alias("file"), F.col("visit_id").alias("line_no"), "left_id", "right_id"
+    )
+    trained = train_pairs(spark, pairs, added, side["right"].count(), out, batch_size, workers, seed=seed, earlier=parts)
+    return dictionaries.select("side", "id", "key").join(trained, ["side", "id"])
 
 
 def train_lockstep(
@@ -375,7 +438,7 @@ def train_lockstep(
 
     out = out or job_dir(spark, "train_lockstep")
     pairs = usable_pairs(spark, data_dir, out, files, 1, strict)
-    by_worker = pairs.join(F.broadcast(_file_workers(pairs, workers, spark)), "file")
+    by_worker = file_workers(pairs, workers)
     per_epoch = by_worker.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     ranked = ranking.positions(per_epoch, ["epoch", "worker"], [F.col("file"), F.col("line_no")])
     ranked = ranked.withColumn("b", (F.col("pos") / F.lit(batch_size)).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
