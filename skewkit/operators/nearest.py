@@ -202,6 +202,26 @@ def multi_partial_sums(
     return vectors.select(vec_col).mapInArrow(run, _PARTIAL_SCHEMA)
 
 
+def joint_labels(spark: SparkSession, vectors: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray]], vec_col: str, metric: str = COSINE) -> DataFrame:
+    """``model, a, b, n``: how many vectors have label ``a`` with the first and ``b`` with the second
+    centres of each model, for all models in one pass."""
+    prepared = {m: [_distinct_first(_check_centres(C)) for C in both] for m, both in models.items()}
+    if sum(C.nbytes for both in models.values() for C in both) > MAX_CENTRE_BYTES:
+        raise ValueError("centre matrices exceed the broadcast bound")
+    bc = spark.sparkContext.broadcast(prepared)
+
+    def run(batches):
+        for batch in batches:
+            X = _matrix(batch.column(vec_col), next(iter(bc.value.values()))[0][0].shape[1])
+            for m, both in bc.value.items():
+                labels = np.stack([nearest(X, C, ids, metric)[0] for C, ids in both])
+                cells, n = np.unique(labels, axis=1, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"model": pa.array(np.full(len(n), m), pa.int32()), "a": cells[0], "b": cells[1], "n": n})
+
+    found = vectors.select(vec_col).mapInArrow(run, "model int, a long, b long, n long")
+    return found.groupBy("model", "a", "b").agg(F.sum("n").alias("n"))
+
+
 # Partial sums are reduced on the Spark driver without a shuffle when at most this many values
 # (tasks x centres x (width + 2)) can arrive; larger ones are reduced in the cluster first.
 DIRECT_REDUCE_VALUES = 4_000_000

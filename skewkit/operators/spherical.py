@@ -18,12 +18,14 @@ import time
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skewkit.operators import nearest
+from skewkit.operators import nearest, sweeps
+from skewkit.session import job_dir, path_exists
 
 DEFAULT_MAX_ITER = 100
 DEFAULT_TOL = 1e-7
@@ -195,6 +197,24 @@ def _waves(grid, width: int) -> list[list[int]]:
     return waves
 
 
+def _update(tol: float):
+    """Means scaled to unit length; empty clusters are dropped, and a zero mean keeps its old centre."""
+
+    def update(C: np.ndarray, ids: np.ndarray, n: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, bool]:
+        means = sums / n[:, None]
+        norms = np.linalg.norm(means, axis=1)
+        new = C[ids].copy()
+        ok = norms > 0
+        new[ok] = means[ok] / norms[ok, None]
+        return new, bool(np.all(1.0 - np.einsum("ij,ij->i", new, C[ids]) <= tol))
+
+    return update
+
+
+def _result(m: sweeps.Fitted) -> FitResult:
+    return FitResult(k=m.k, centres=m.centres, n=m.n, iterations=m.iterations, error=m.cost, seconds=m.seconds, history=m.history)
+
+
 def fit_many(
     spark: SparkSession,
     data: DataFrame,
@@ -205,43 +225,10 @@ def fit_many(
 ) -> dict[int, FitResult]:
     """Fit one spherical model per start matrix, all updated in the same data passes.
 
-    Each model follows exactly the steps of :func:`spherical_fit`; a model leaves the active
-    set when it converges or reaches ``max_iter``. Every pass labels the data against all
-    active models at once, so the number of passes is that of the slowest model, not the sum.
+    Each model follows exactly the steps of :func:`spherical_fit`.
     """
-    t0 = time.time()
-    state = {m: (np.asarray(C, dtype=np.float64), np.arange(C.shape[0])) for m, C in starts.items()}
-    iterations = {m: 0 for m in starts}
-    history: dict[int, list[float]] = {m: [] for m in starts}
-    active = set(starts)
-    while active:
-        totals = nearest.totals_for(spark, data, {m: state[m][0] for m in active}, vec_col)
-        for m in list(active):
-            C, ids = state[m]
-            pos, n, sums, dists = totals.get(m, (np.zeros(0, dtype=np.int64),) * 2 + (np.zeros((0, C.shape[1])), np.zeros(0)))
-            means = sums / n[:, None] if pos.size else sums
-            norms = np.linalg.norm(means, axis=1) if pos.size else np.zeros(0)
-            new = C[pos].copy()
-            ok = norms > 0
-            new[ok] = means[ok] / norms[ok, None]
-            history[m].append(float(dists.sum()))
-            iterations[m] += 1
-            moved = 1.0 - np.einsum("ij,ij->i", new, C[pos])
-            state[m] = (new, ids[pos])
-            if new.shape[0] == 0 or np.all(moved <= tol) or iterations[m] >= max_iter:
-                active.discard(m)
-    finals = nearest.totals_for(spark, data, {m: C for m, (C, _) in state.items() if C.shape[0]}, vec_col)
-    seconds = time.time() - t0
-    out = {}
-    for m, (C, _) in state.items():
-        n = np.zeros(C.shape[0], dtype=np.int64)
-        err = 0.0
-        if m in finals:
-            pos, cnt, _, dists = finals[m]
-            n[pos] = cnt
-            err = float(dists.sum())
-        out[m] = FitResult(k=int(starts[m].shape[0]), centres=C, n=n, iterations=iterations[m], error=err, seconds=seconds, history=history[m])
-    return out
+    passes = sweeps.fit_in_passes(spark, data, starts, _update(tol), nearest.COSINE, max_iter, vec_col)
+    return {m.k: _result(m) for done in passes for m in done}
 
 
 def sweep(
@@ -257,23 +244,95 @@ def sweep(
     """Fit each K of ``grid`` on one persisted copy of the vectors; save each K's centres.
 
     The grid is fitted in waves of models whose centres fit one broadcast together; a wave
-    shares its data passes. ``seconds`` of a result is the wall time of its wave.
+    shares its data passes. Every K is saved under ``out_path`` as soon as it is fitted, and K that an
+    earlier run saved there are read back instead of fitted. ``seconds`` is the K's share of the passes.
+    """
+    found = saved_fits(spark, out_path) if out_path else {}
+    missing = [k for k in grid if k not in found]
+    if missing:
+        data = spread(units.select(vec_col), spark).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            width = len(data.first()[0])
+            for wave in _waves(missing, width):
+                starts = {k: random_unit_start(k, width, seed + k) for k in wave}
+                for done in sweeps.fit_in_passes(spark, data, starts, _update(tol), nearest.COSINE, max_iter, vec_col):
+                    results = [_result(m) for m in done]
+                    found |= {r.k: r for r in results}
+                    if out_path:
+                        save_fits(spark, results, out_path)
+        finally:
+            data.unpersist()
+    return [found[k] for k in grid]
+
+
+def _summaries(out_path: str) -> str:
+    return f"{out_path.rstrip('/')}.fitted"
+
+
+def save_fits(spark: SparkSession, results: list[FitResult], out_path: str) -> None:
+    """Save centres under ``out_path`` by K, and then a row for each K, which marks it as complete."""
+    columns = {
+        "k": np.repeat([r.k for r in results], [r.k_found for r in results]).astype(np.int32),
+        "cluster": np.concatenate([np.arange(r.k_found, dtype=np.int32) for r in results]),
+        "centroid": pa.array([c for r in results for c in r.centres], pa.list_(pa.float64())),
+        "n": np.concatenate([r.n for r in results]).astype(np.int64),
+    }
+    save_centres(spark.createDataFrame(pa.table(columns)).coalesce(1), out_path)
+    sweep_frame(spark, results).coalesce(1).write.mode("append").parquet(_summaries(out_path))
+
+
+def saved_fits(spark: SparkSession, out_path: str) -> dict[int, FitResult]:
+    """The fits that are complete under ``out_path``, by K."""
+    if not path_exists(spark, _summaries(out_path)):
+        return {}
+    rows = spark.read.parquet(_summaries(out_path)).collect()
+    found = {r.k: FitResult(r.k, np.zeros((0, 0)), np.zeros(0, np.int64), r.iterations, r.error, r.seconds) for r in rows}
+    centres: dict[int, list] = {}
+    for c in load_centres(spark, out_path).orderBy("k", "cluster").toLocalIterator():
+        centres.setdefault(c.k, []).append(c)
+    for k, fit in found.items():
+        if k in centres:
+            fit.centres = np.array([c.centroid for c in centres[k]])
+            fit.n = np.array([c.n for c in centres[k]], np.int64)
+    return found
+
+
+def label_agreement(cells: DataFrame) -> DataFrame:
+    """Agreement of two labellings per model, from ``cells (model, a, b, n)``: how many rows have both labels.
+
+    ``n, pairs_a, pairs_b, pairs_both, agreement``: the rows, the pairs of rows that share a label in the
+    first, the second and both labellings, and the adjusted Rand index, which is 1 for equal
+    labellings and about 0 for unrelated ones. The names of the labels do not matter.
     """
+    pairs = F.expr("sum(n * (n - 1) div 2)")
+    both = cells.groupBy("model").agg(F.sum("n").alias("n"), pairs.alias("pairs_both"))
+    for side in "ab":
+        sizes = cells.groupBy("model", side).agg(F.sum("n").alias("n"))
+        both = both.join(sizes.groupBy("model").agg(pairs.alias(f"pairs_{side}")), "model")
+    a, b, all_pairs = (F.expr(x).cast("double") for x in ("pairs_a", "pairs_b", "n * (n - 1) div 2"))
+    chance = F.when(all_pairs > 0, a * b / all_pairs)
+    rest = (a + b) / 2 - chance
+    index = F.when(rest != 0, (F.col("pairs_both") - chance) / rest)
+    return both.select("model", "n", "pairs_a", "pairs_b", "pairs_both", F.coalesce(index, F.lit(1.0)).alias("agreement"))
+
+
+def stability(spark: SparkSession, units: DataFrame, grid=K_GRID, seeds: tuple[int, int] = (0, 1), vec_col: str = "unit") -> DataFrame:
+    """For each K, how far the labels of two fits from different starts agree: ``k`` and :func:`label_agreement`."""
     data = spread(units.select(vec_col), spark).persist(StorageLevel.MEMORY_AND_DISK)
+    path = job_dir(spark, "stability")
     try:
-        width = len(data.first()[0])
-        results = []
-        for wave in _waves(grid, width):
-            fits = fit_many(spark, data, {k: random_unit_start(k, width, seed + k) for k in wave}, max_iter, tol, vec_col)
-            results.extend(fits[k] for k in wave)
-        if out_path:
-            rows = [
-                (r.k, i, [float(x) for x in c], int(m)) for r in results for i, (c, m) in enumerate(zip(r.centres, r.n))
-            ]
-            save_centres(spark.createDataFrame(rows, CENTRE_SCHEMA), out_path)
-        return results
+        head = data.first()
+        if head is None:
+            raise ValueError("no vectors to cluster")
+        for i, wave in enumerate(_waves(grid, 2 * len(head[0]))):
+            # Both fits of every K of the wave share the same passes.
+            starts = {2 * k + s: random_unit_start(k, len(head[0]), seeds[s]) for k in wave for s in (0, 1)}
+            fits = fit_many(spark, data, starts, vec_col=vec_col)
+            both = {k: (fits[2 * k].centres, fits[2 * k + 1].centres) for k in wave}
+            nearest.joint_labels(spark, data, both, vec_col).write.parquet(f"{path}/wave={i}")
     finally:
         data.unpersist()
+    return label_agreement(spark.read.parquet(path)).withColumnRenamed("model", "k")
 
 
 def sweep_frame(spark: SparkSession, results: list[FitResult]) -> DataFrame:

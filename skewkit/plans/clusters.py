@@ -152,7 +152,8 @@ def spherical_sweep(
 ) -> DataFrame:
     """Fit the K grid on unit vectors; k, k_found, iterations, error, seconds.
 
-    Each K's centres are saved under ``out`` partitioned by K.
+    Each K's centres are saved under ``out`` as soon as they are fitted; a rerun with the same ``out``
+    fits only the missing K.
     """
     out = out or job_dir(spark, "spherical_sweep")
     vecs = sv.with_unit(usable_vectors(spark, data_dir, out, files, strict)).where(F.col("norm") > 0)
@@ -160,6 +161,12 @@ def spherical_sweep(
     return sph.sweep_frame(spark, results)
 
 
+def cluster_stability(spark: SparkSession, data_dir: str, ks=sph.K_GRID, seeds: tuple[int, int] = (0, 1)) -> DataFrame:
+    """How far two differently seeded spherical fits agree for each K, to choose K:
+    k, n, pairs_a, pairs_b, pairs_both, agreement."""
+    return sph.stability(spark, _units(spark, data_dir), ks, seeds)
+
+
 def centroid_table_io(spark: SparkSession, data_dir: str, out: str | None = None, ks=(2, 5, 10)) -> DataFrame:
     """Save first-K-lines unit centres for each K partitioned by K, then read them back."""
     out = out or job_dir(spark, "centroid_table_io")
@@ -354,11 +361,15 @@ def kmeans_sweep(
     strict: bool = False,
 ) -> DataFrame:
     """Euclidean k-means for each K of the grid (k-means|| seeding, shared Lloyd passes);
-    k, k_found, cost, seconds; each K's centres saved under ``out`` partitioned by K."""
+    k, k_found, cost, seconds.
+
+    Each K's centres are saved under ``out`` as soon as they are fitted; a rerun with the same ``out``
+    fits only the missing K. The number of vectors is written to ``out/vectors``.
+    """
     out = out or job_dir(spark, "kmeans_sweep")
     vecs = usable_vectors(spark, data_dir, out, files, strict)
     rows, n = km.sweep(spark, vecs, grid, seed, out_path=f"{out}/centres")
-    log.info("kmeans_sweep: %d vectors", n)
+    spark.createDataFrame([(n,)], "vectors long").write.mode("overwrite").parquet(f"{out}/vectors")
     return km.sweep_frame(spark, rows)
 
 

@@ -33,6 +33,12 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/skewkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any storage that Spark can read."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def build_session(app: str = "skewkit", master: str | None = None) -> SparkSession:
     """A session with adaptive execution, UTC time and Arrow enabled.
 
