@@ -172,16 +172,19 @@ class Encoder:
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode new pieces, all at once. A piece of letters only is one word with its space."""
-        whole, mixed = [], []
+        words, ended, mixed = [], [], []
         for p in pieces:
-            (whole if p.isalpha() else mixed).append(p)
-        cut = [WORDS.findall(p[1:] if p[0] == FIRST else " " + p) for p in mixed]
-        # Every word is remembered as the piece that holds only this word.
-        piece_of = {w: w[1:] if w[0] == " " else FIRST + w for w in set().union(*cut)}
-        new = {*whole, *piece_of.values()}.difference(self.known)
+            (words if p.isalpha() else ended if p[:-1].isalpha() else mixed).append(p)
+        # Letters and one other character, like "end." or "so,", are two words. A word without a space
+        # before it is remembered as the marked piece that holds only this word.
+        words += [p[:-1] for p in ended]
+        words += [FIRST + c for c in {p[-1] for p in ended}]
+        cut = [[w[1:] if w[0] == " " else FIRST + w for w in WORDS.findall(p[1:] if p[0] == FIRST else " " + p)] for p in mixed]
+        new = set(words).union(*cut).difference(self.known)
         self.known.update(zip(new, self.encode_words([p[1:] if p[:1] == FIRST else " " + p for p in new])))
-        ids = {w: self.known[p] for w, p in piece_of.items()}.__getitem__
-        self.known.update((p, b"".join(map(ids, ws))) for p, ws in zip(mixed, cut))
+        ids = self.known.__getitem__
+        self.known.update([(p, ids(p[:-1]) + ids(FIRST + p[-1])) for p in ended])
+        self.known.update([(p, b"".join(map(ids, ws))) for p, ws in zip(mixed, cut)])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > self.memo_pieces:

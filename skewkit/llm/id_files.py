@@ -107,7 +107,7 @@ class Decoder:
 class LibraryEncoder(Encoder):
     """Encodes with the tokenizers library, each distinct word once while it is remembered."""
 
-    memo_pieces = 600_000
+    memo_pieces = 1_500_000
 
     def __init__(self, source: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
