@@ -6,12 +6,19 @@ broadcast once (its size is checked) and each task multiplies bounded row blocks
 batches with it in NumPy, emitting either a label per row or per-cluster partial sums. Only the
 K x d centres ever reach the driver.
 
-Ties go to the lowest centre id. Identical centres are collapsed to their first occurrence
-before the search, so an exact tie can never be split by rounding in the matrix product.
+Many centres are searched in groups around pivots. A vector is at least as far from every centre of
+a group as it is from the pivot, less the group's radius, so groups that cannot hold a nearer centre
+than the best so far are skipped for that vector.
+
+The matrix product only picks candidates: distances within rounding errors of the best are computed
+again, one pair at a time, so labels and distances do not depend on batches or on the grouping. Ties
+go to the lowest centre id, and identical centres are collapsed to their first occurrence.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -24,11 +31,12 @@ SQEUCLIDEAN = "sqeuclidean"
 
 # Largest centre matrix this kernel broadcasts (bytes). 10,000 centres of width 400 take 32 MB.
 MAX_CENTRE_BYTES = 512 * 1024 * 1024
-# Upper bound on the elements of one temporary block (rows x centres x width) in the exact
-# squared-distance path.
+# Upper bound on the elements of one temporary block (rows x centres).
 _BLOCK_ELEMS = 4_000_000
-# Centre matrices up to this many elements take the batch-independent (non-BLAS) dot product.
-_EXACT_ELEMS = 65_536
+# Centres are searched in groups from this many on.
+_GROUPED_FROM = 512
+# Relative to the squared lengths, far above the rounding error of a matrix product.
+_MARGIN = 1e-9
 
 
 def _check_centres(centres: np.ndarray) -> np.ndarray:
@@ -53,32 +61,84 @@ def _distinct_first(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return c[first], first
 
 
-def nearest(X: np.ndarray, C: np.ndarray, ids: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
-    """Label rows of ``X`` with the id of their nearest row of ``C``; return (ids, distances)."""
-    n = X.shape[0]
-    if n == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0)
+@dataclass
+class Centres:
+    """Distinct centres with their ids, ordered by group; ``starts`` has where each group begins."""
+
+    values: np.ndarray
+    ids: np.ndarray
+    pivots: np.ndarray
+    radii: np.ndarray
+    starts: np.ndarray
+
+
+def prepared(centres: np.ndarray, ids: np.ndarray | None = None) -> Centres:
+    """Centres ready for :func:`search`; grouped by a few rounds of k-means if there are many."""
+    values, first = _distinct_first(_check_centres(centres)) if ids is None else (centres, ids)
+    k = len(values)
+    if k < _GROUPED_FROM:
+        return Centres(values, first, values[:1], np.full(1, np.inf), np.array([0, k]))
+    pivots = values[:: int(k**0.5)].copy()
+    for _ in range(4):
+        group = np.argmin((pivots**2).sum(axis=1) - 2 * values @ pivots.T, axis=1)
+        sizes = np.bincount(group, minlength=len(pivots))
+        sums = np.zeros_like(pivots)
+        np.add.at(sums, group, values)
+        pivots = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], pivots)
+    order = np.argsort(group, kind="stable")
+    radii = np.zeros(len(pivots))
+    np.maximum.at(radii, group, np.linalg.norm(values - pivots[group], axis=1))
+    return Centres(values[order], first[order], pivots, radii, np.concatenate([[0], np.cumsum(sizes)]))
+
+
+def _search_block(X: np.ndarray, C: Centres, metric: str) -> tuple[np.ndarray, np.ndarray, int]:
+    lengths, sizes = (X**2).sum(axis=1), (C.values**2).sum(axis=1)
+    slack = _MARGIN * (lengths + sizes.max())
+    best = np.full(len(X), np.inf)  # squared distance to the nearest centre so far
+    rows, places, near, compared = [], [], [], 0
+    away = np.sqrt(np.maximum(lengths[:, None] + (C.pivots**2).sum(axis=1) - 2 * X @ C.pivots.T, 0))
+    home = away.argmin(axis=1)
+    for own in (True, False):  # the group of the nearest pivot first: it gives a close bound
+        for g, (a, b) in enumerate(zip(C.starts, C.starts[1:])):
+            reach = home == g if own else (home != g) & (away[:, g] - C.radii[g] <= np.sqrt(best + slack))
+            at = np.flatnonzero(reach)
+            if a == b or not len(at):
+                continue
+            found = lengths[at, None] + sizes[a:b] - 2 * X[at] @ C.values[a:b].T
+            compared += found.size
+            best[at] = np.minimum(best[at], found.min(axis=1))
+            r, c = np.nonzero(found <= (best[at] + slack[at])[:, None])
+            rows.append(at[r])
+            places.append(a + c)
+            near.append(found[r, c])
+    rows, places, near = np.concatenate(rows), np.concatenate(places), np.concatenate(near)
+    kept = near <= best[rows] + slack[rows]
+    rows, places = rows[kept], places[kept]
     if metric == COSINE:
-        # Small centre sets use a fixed-order sum per (row, centre), so a row's distances do
-        # not depend on which rows share its batch; large ones use the BLAS product.
-        dots = np.einsum("ij,kj->ik", X, C, optimize=False) if C.size <= _EXACT_ELEMS else X @ C.T
-        dist = 1.0 - dots
-        j = np.argmin(dist, axis=1)
-        return ids[j], dist[np.arange(n), j]
-    if metric != SQEUCLIDEAN:
+        exact = 1.0 - np.einsum("ij,ij->i", X[rows], C.values[places])
+    else:
+        difference = X[rows] - C.values[places]
+        exact = np.einsum("ij,ij->i", difference, difference)
+    order = np.lexsort((C.ids[places], exact, rows))
+    first = order[np.searchsorted(rows[order], np.arange(len(X)))]
+    return C.ids[places[first]], exact[first], compared
+
+
+def search(X: np.ndarray, C: Centres, metric: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids of the nearest centres of the rows of ``X``, their distances, and how many were computed."""
+    if metric not in (COSINE, SQEUCLIDEAN):
         raise ValueError(f"unknown metric {metric!r}")
-    k, d = C.shape
-    rows = max(1, _BLOCK_ELEMS // max(1, k * d))
-    labels = np.empty(n, dtype=np.int64)
-    best = np.empty(n)
-    for s in range(0, n, rows):
-        blk = X[s : s + rows]
-        diff = blk[:, None, :] - C[None, :, :]
-        dist = np.einsum("ijk,ijk->ij", diff, diff)
-        j = np.argmin(dist, axis=1)
-        labels[s : s + rows] = ids[j]
-        best[s : s + rows] = dist[np.arange(blk.shape[0]), j]
-    return labels, best
+    at_once = max(1, _BLOCK_ELEMS // len(C.values))
+    found = [_search_block(X[i : i + at_once], C, metric) for i in range(0, len(X), at_once)]
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0), 0
+    labels, distances, compared = zip(*found)
+    return np.concatenate(labels), np.concatenate(distances), sum(compared)
+
+
+def nearest(X: np.ndarray, C: np.ndarray, ids: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """Label rows of ``X`` with the id of their nearest row of ``C``; return (ids, distances)."""
+    return search(X, prepared(C, ids), metric)[:2]
 
 
 def _matrix(col: pa.Array, d: int) -> np.ndarray:
@@ -105,10 +165,8 @@ def assign(
     The cosine distance is ``1 - x.c`` (vectors and centres of unit length); the Euclidean one
     is the squared distance summed in double.
     """
-    C = _check_centres(centres)
-    U, first = _distinct_first(C)
-    d = C.shape[1]
-    bc = spark.sparkContext.broadcast((U, first))
+    d = np.shape(centres)[1]
+    bc = spark.sparkContext.broadcast(prepared(centres))
     keep_fields = [vectors.schema[c] for c in keep]
     schema = T.StructType(
         keep_fields
@@ -116,10 +174,8 @@ def assign(
     )
 
     def run(batches):
-        Uc, ids = bc.value
         for b in batches:
-            X = _matrix(b.column(vec_col), d)
-            lab, dist = nearest(X, Uc, ids, metric)
+            lab, dist, _ = search(_matrix(b.column(vec_col), d), bc.value, metric)
             cols = [b.column(c) for c in keep] + [pa.array(lab.astype(np.int32)), pa.array(dist)]
             yield pa.RecordBatch.from_arrays(cols, schema=pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields]))
 
@@ -161,24 +217,19 @@ def multi_partial_sums(
     s`` with the member count, summed distance and component sums, so one pass gives both a
     Lloyd update and the cost at the current centres for every model.
     """
-    prepared = {}
-    total = 0
-    for m, C in models.items():
-        C = _check_centres(C)
-        total += C.nbytes
-        prepared[m] = _distinct_first(C) + (C.shape[0],)
+    total = sum(C.nbytes for C in models.values())
     if total > MAX_CENTRE_BYTES:
         raise ValueError(f"centre matrices of {total} bytes exceed the broadcast bound")
     d = next(iter(models.values())).shape[1]
-    bc = spark.sparkContext.broadcast(prepared)
+    bc = spark.sparkContext.broadcast({m: (prepared(C), C.shape[0]) for m, C in models.items()})
 
     def run(batches):
         models_ = bc.value
-        acc = {m: (np.zeros((k, d)), np.zeros(k, dtype=np.int64), np.zeros(k)) for m, (_, _, k) in models_.items()}
+        acc = {m: (np.zeros((k, d)), np.zeros(k, dtype=np.int64), np.zeros(k)) for m, (_, k) in models_.items()}
         for b in batches:
             X = _matrix(b.column(vec_col), d)
-            for m, (Uc, ids, k) in models_.items():
-                lab, dist = nearest(X, Uc, ids, metric)
+            for m, (C, k) in models_.items():
+                lab, dist, _ = search(X, C, metric)
                 sums, counts, dists = acc[m]
                 np.add.at(sums, lab, X)
                 counts += np.bincount(lab, minlength=k)
@@ -205,16 +256,16 @@ def multi_partial_sums(
 def joint_labels(spark: SparkSession, vectors: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray]], vec_col: str, metric: str = COSINE) -> DataFrame:
     """``model, a, b, n``: how many vectors have label ``a`` with the first and ``b`` with the second
     centres of each model, for all models in one pass."""
-    prepared = {m: [_distinct_first(_check_centres(C)) for C in both] for m, both in models.items()}
     if sum(C.nbytes for both in models.values() for C in both) > MAX_CENTRE_BYTES:
         raise ValueError("centre matrices exceed the broadcast bound")
-    bc = spark.sparkContext.broadcast(prepared)
+    d = next(iter(models.values()))[0].shape[1]
+    bc = spark.sparkContext.broadcast({m: [prepared(C) for C in both] for m, both in models.items()})
 
     def run(batches):
         for batch in batches:
-            X = _matrix(batch.column(vec_col), next(iter(bc.value.values()))[0][0].shape[1])
+            X = _matrix(batch.column(vec_col), d)
             for m, both in bc.value.items():
-                labels = np.stack([nearest(X, C, ids, metric)[0] for C, ids in both])
+                labels = np.stack([search(X, C, metric)[0] for C in both])
                 cells, n = np.unique(labels, axis=1, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"model": pa.array(np.full(len(n), m), pa.int32()), "a": cells[0], "b": cells[1], "n": n})
 
