@@ -68,3 +68,9 @@ def unquote(c: Column) -> Column:
 
 def empty_as_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None)).otherwise(c)
+
+
+def cleaned(c: Column | str) -> Column:
+    """A text without outer spaces and with ASCII letters in lower case; null if nothing is left."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.nullif(F.translate(F.trim(c), letters, letters.lower()), F.lit(""))

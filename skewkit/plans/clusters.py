@@ -17,10 +17,13 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from skewkit.operators import kmeans as km
+from skewkit.functions.parsing import cleaned
 from skewkit.operators import nearest
+from skewkit.operators import ranking
 from skewkit.operators import skew
 from skewkit.operators import spherical as sph
 from skewkit.operators.neighbours import neighbours_in_clusters
+from skewkit.operators.retrieval import top_products
 from skewkit.plans.tables import read_table
 from skewkit.session import job_dir
 from skewkit.sources import vectors as sv
@@ -235,6 +238,31 @@ def site_neighbours(spark: SparkSession, data_dir: str, k: int = REPORT_K, n: in
     return neighbours_in_clusters(labelled.withColumnRenamed("point", "unit"), n).withColumnRenamed("key", "site")
 
 
+def categorise_sites(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each vector line's site with its listed category and the one its neighbours suggest:
+    file, line_no, site, listed, predicted, votes.
+
+    The ``n`` lines nearest by cosine vote, among the lines of other sites that have a listed category.
+    A prediction fills a gap in the catalog, or casts doubt on a listing.
+    """
+    category = cleaned("category")
+    listed = read_table(spark, data_dir, "site_catalog").select("site", category.alias("category"), (-F.unix_micros("listed_at")).alias("age"))
+    listed = listed.where("category is not null").groupBy("site").agg(F.min(F.struct("age", "category")).alias("latest")).select("site", F.col("latest.category").alias("listed"))
+    lines = _units(spark, data_dir).select("file", "line_no", F.col("key").alias("site"), F.col("unit").alias("vec")).join(listed, "site", "left")
+    # Ids in the order of lines, which decides ties; written once, as two sides of the search use them.
+    path = job_dir(spark, "categorise_sites")
+    ranking.positions(lines, [], [F.col("file"), F.col("line_no")], "id").write.parquet(path)
+    lines = spark.read.parquet(path)
+    voters = lines.where("listed is not null")
+    own = lines.select("site", F.col("id").alias("query")).join(voters.select("site", F.col("id").alias("item")), "site")
+    nearest_lines = top_products(lines.select("id", "vec"), voters.select("id", "vec"), n, own, digits=9)
+    votes = nearest_lines.join(voters.select(F.col("id").alias("item"), F.col("listed").alias("vote")), "item").groupBy("query", "vote").count()
+    most = votes.groupBy("query").agg(F.min(F.struct((-F.col("count")).alias("less"), "vote")).alias("most"))
+    return lines.join(most.select(F.col("query").alias("id"), "most"), "id", "left").select(
+        "file", "line_no", "site", "listed", F.col("most.vote").alias("predicted"), F.coalesce(-F.col("most.less"), F.lit(0)).alias("votes")
+    )
+
+
 def label_with_saved_centres(spark: SparkSession, data_dir: str, centres: str, k: int) -> DataFrame:
     """Label every clean, non-zero vector line with the ``k`` centres saved under ``centres``:
     file, line_no, site, cluster, dist."""
@@ -500,6 +528,26 @@ SELECT cluster, site, CAST(row_number() OVER (PARTITION BY cluster, site ORDER B
 FROM cosines QUALIFY rank <= 10
 """
 
+CATEGORISE_SITES_SQL = f"""
+WITH {CLEAN_VECTORS_CTE},
+named AS (
+  SELECT site, listed_at, nullif(translate(trim(category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS category FROM site_catalog
+),
+listed AS (
+  SELECT site, category AS listed FROM named WHERE category IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site ORDER BY listed_at DESC, category) = 1
+),
+lines AS (SELECT u.file, u.line_no, u.key AS site, u.unit, l.listed FROM units u LEFT JOIN listed l ON u.key = l.site),
+voters AS (
+  SELECT a.file, a.line_no, b.listed
+  FROM lines a JOIN lines b ON a.site <> b.site AND b.listed IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.file, a.line_no ORDER BY round(list_inner_product(a.unit, b.unit), 9) DESC, b.file, b.line_no) <= 10
+),
+votes AS (SELECT file, line_no, listed AS predicted, count(*) AS votes FROM voters GROUP BY ALL),
+most AS (SELECT * FROM votes QUALIFY row_number() OVER (PARTITION BY file, line_no ORDER BY votes DESC, predicted) = 1)
+SELECT file, line_no, site, listed, predicted, coalesce(votes, 0) AS votes FROM lines LEFT JOIN most USING (file, line_no)
+"""
+
 CLUSTER_SITE_CATEGORIES_SQL = f"""
 WITH {CLEAN_VECTORS_CTE}
 SELECT l.cluster, c.category, count(*) AS rows, count(DISTINCT l.key) AS sites

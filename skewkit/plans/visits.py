@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewkit.operators import skew
+from skewkit.functions.parsing import cleaned
 from skewkit.plans.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -116,6 +117,30 @@ def visits_catalog_join_null_safe(
     return visits_catalog_join(spark, data_dir, threshold, salts, null_safe=True)
 
 
+def visit_facts(
+    spark: SparkSession, data_dir: str, threshold: int = skew.DEFAULT_THRESHOLD, salts: int = 64
+) -> DataFrame:
+    """One clean row for each visit, as the base for reports:
+    visit_id, ip, host, seen_at, bytes, category, lang, listed_at.
+
+    Redelivered copies are dropped. ``host`` is the site without outer spaces and capitals, and the
+    last three columns are from the catalog listing of that host that was valid when the visit
+    happened: the latest before it. Visits without a host or a listing stay.
+    """
+    visits = read_table(spark, data_dir, "visits").dropDuplicates(["visit_id"])
+    visits = visits.select("visit_id", "ip", cleaned("site").alias("host"), "seen_at", "bytes")
+    listings = read_table(spark, data_dir, "site_catalog").select(cleaned("site").alias("host"), "listed_at", cleaned("category").alias("category"), "lang")
+    # Of several listings made at one time, the first by category and language counts, nulls last.
+    first = F.min(F.struct(F.col("category").isNull().alias("a"), "category", F.col("lang").isNull().alias("b"), "lang")).alias("first")
+    once = listings.where("host is not null").groupBy("host", "listed_at").agg(first)
+    by_host = once.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("listed_at", "first.category", "first.lang"))).alias("listings"))
+    # Visits without a host would all meet on the null key of the join.
+    joined, _ = skew.skew_join(visits.where("host is not null"), by_host, "host", threshold, salts, how="left")
+    joined = joined.unionByName(visits.where("host is null"), allowMissingColumns=True)
+    valid = F.try_element_at(F.filter("listings", lambda x: x["listed_at"] <= F.col("seen_at")), F.lit(-1))
+    return joined.withColumn("listing", valid).select("visit_id", "ip", "host", "seen_at", "bytes", "listing.category", "listing.lang", "listing.listed_at")
+
+
 def approx_hot_sites(
     spark: SparkSession,
     data_dir: str,
@@ -158,3 +183,13 @@ SELECT c.site, c.category, c.lang, c.listed_at,
        unnest(CASE WHEN h.site IS NOT NULL THEN range(0, 1000) ELSE [0] END)::INTEGER AS salt
 FROM site_catalog c LEFT JOIN hot h ON c.site = h.site
 """
+
+_CLEANED = "nullif(translate(trim({0}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+
+VISIT_FACTS_SQL = f"""
+WITH facts AS (SELECT DISTINCT visit_id, ip, {_CLEANED.format('site')} AS host, seen_at, bytes FROM visits),
+listings AS (SELECT {_CLEANED.format('site')} AS host, listed_at, {_CLEANED.format('category')} AS category, lang FROM site_catalog)
+SELECT f.visit_id, f.ip, f.host, f.seen_at, f.bytes, l.category, l.lang, l.listed_at
+FROM facts f LEFT JOIN listings l ON f.host = l.host AND l.listed_at <= f.seen_at
+QUALIFY row_number() OVER (PARTITION BY f.visit_id ORDER BY l.listed_at DESC NULLS LAST, l.category NULLS LAST, l.lang NULLS LAST) = 1
+"""

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from conftest import sf_dir
 from skewkit.operators import neighbours, retrieval, spherical
-from skewkit.plans import clusters, loads, pairs, recommendations, training
+from skewkit.plans import clusters, loads, pairs, recommendations, training, visits
 
 CASES = [
     (pairs.extend_dictionaries, pairs.EXTEND_DICTIONARIES_SQL),
     (clusters.site_neighbours, clusters.SITE_NEIGHBOURS_SQL),
+    (clusters.categorise_sites, clusters.CATEGORISE_SITES_SQL),
+    (visits.visit_facts, visits.VISIT_FACTS_SQL),
     (loads.address_anomalies, loads.ADDRESS_ANOMALIES_SQL),
 ]
 
