@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skewkit.functions.vectors import dot
 from skewkit.operators import embed, skew, softmax, vocab
-from skewkit.plans.pairs import extend_dictionaries, file_workers
+from skewkit.plans.pairs import extend_dictionaries, file_workers, known_keys
 from skewkit.plans.tables import read_table
 from skewkit.session import job_dir
 from skewkit.sources import pairs as sp
@@ -160,17 +160,20 @@ def embedding_lookup(
     return joined.select("file", "line_no", "left_id", "right_id", "vec")
 
 
-def score_pairs(spark: SparkSession, data_dir: str, table: DataFrame, out: str | None = None, salts: int = 64) -> DataFrame:
+def score_pairs(
+    spark: SparkSession, data_dir: str, table: DataFrame, out: str | None = None, salts: int = 64, known: DataFrame | None = None
+) -> DataFrame:
     """ip, site, num (visit rows), dot (address vector . site vector) per observed pair.
 
-    Visits are counted per (ip, site) before any join, then encoded and scored; the result is
+    Ids are those of the given dictionaries, or of ``known (side, key, id)``. Visits are counted per (ip, site) before any join, then encoded and scored; the result is
     also written as tab-separated shards for the warehouse load.
     """
     out = out or job_dir(spark, "score_pairs")
     visits = read_table(spark, data_dir, "visits").select("ip", "site").where(F.col("ip").isNotNull() & F.col("site").isNotNull())
     counts = visits.groupBy("ip", "site").agg(F.count(F.lit(1)).alias("num")).persist(StorageLevel.MEMORY_AND_DISK)
-    ipd = read_table(spark, data_dir, "ip_dictionary").select("ip", F.col("ip_id").alias("lid"))
-    sited = read_table(spark, data_dir, "site_dictionary").select("site", F.col("site_id").alias("rid"))
+    known = known_keys(spark, data_dir) if known is None else known
+    ipd = known.where("side = 'left'").select(F.col("key").alias("ip"), F.col("id").alias("lid"))
+    sited = known.where("side = 'right'").select(F.col("key").alias("site"), F.col("id").alias("rid"))
     hot_ip = skew.find_hot_set(counts, "ip")
     hot_site = skew.find_hot_set(counts, "site")
     enc, _ = skew.skew_join(counts, ipd, "ip", salts=salts, hot=hot_ip)
@@ -378,6 +381,20 @@ def train_sharded(
     return train_pairs(spark, pairs, start, vocabulary_size(spark, data_dir), out, batch_size, workers, chunk_pairs, seed, stop_after=stop_after)
 
 
+def visit_pairs(spark: SparkSession, data_dir: str, known: DataFrame, workers: int = 10) -> DataFrame:
+    """One training pair for each visit with an address and a site: file, line_no, left_id, right_id.
+
+    ``known`` is ``(side, key, id)``; of several ids of one key the lowest counts. Visits are dealt to
+    one file for each worker.
+    """
+    ids = known.groupBy("side", "key").agg(F.min("id").alias("id"))
+    left, right = (ids.where(F.col("side") == s).select("key", "id") for s in ("left", "right"))
+    visits = read_table(spark, data_dir, "visits").select("visit_id", "ip", "site")
+    return vocab.encode(visits, left, right).select(
+        F.pmod(F.xxhash64("visit_id"), F.lit(workers)).cast("string").alias("file"), F.col("visit_id").alias("line_no"), "left_id", "right_id"
+    )
+
+
 def embedding_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -404,11 +421,7 @@ def embedding_refresh(
     dictionaries = extend_dictionaries(spark, data_dir, out)
     side = {s: dictionaries.where(F.col("side") == s) for s in ("left", "right")}
     added = embed.init_embeddings(side["left"].where("is_new"), side["right"].where("is_new"), width, seed)
-    lowest = {s: d.groupBy("key").agg(F.min("id").alias("id")) for s, d in side.items()}
-    visits = read_table(spark, data_dir, "visits").select("visit_id", "ip", "site")
-    pairs = vocab.encode(visits, lowest["left"], lowest["right"]).select(
-        F.pmod(F.xxhash64("visit_id"), F.lit(workers)).cast("string").alias("file"), F.col("visit_id").alias("line_no"), "left_id", "right_id"
-    )
+    pairs = visit_pairs(spark, data_dir, dictionaries, workers)
     trained = train_pairs(spark, pairs, added, side["right"].count(), out, batch_size, workers, seed=seed, earlier=parts)
     return dictionaries.select("side", "id", "key").join(trained, ["side", "id"])
 

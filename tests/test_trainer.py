@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from skewkit.operators import embed, ranking, trainer
-from skewkit.plans import pairs, training
+from skewkit.plans import end_to_end, pairs, training
 
 
 def rows(table):
@@ -89,3 +89,14 @@ def test_refresh_keeps_untouched_vectors(spark, tmp_out):
     assert loss[1] < loss[0]
     with pytest.raises(FileNotFoundError):
         training.embedding_refresh(spark, d, f"{tmp_out}/none")
+
+
+def test_anomalies_from_visits_cover_every_address(spark, tmp_out):
+    d = sf_dir("sf0.001")
+    got = end_to_end.anomalies_from_visits(spark, d, tmp_out, width=8).collect()
+    visits = spark.read.parquet(f"{d}/visits.parquet").where("ip is not null and site is not null")
+    expected = {r.ip: (r.pairs, r.visits) for r in visits.groupBy("ip").agg(F.count_distinct("site").alias("pairs"), F.count("*").alias("visits")).collect()}
+    assert {r.ip: (r.pairs, r.visits) for r in got} == expected
+    assert all(r.worst_dot <= r.fit for r in got)
+    scored = {(r.ip, r.site): r.dot for r in spark.read.parquet(f"{tmp_out}/scored/table").collect()}
+    assert all(scored[r.ip, r.worst_site] == pytest.approx(r.worst_dot) for r in got)
