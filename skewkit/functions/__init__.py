@@ -1,32 +1 @@
 """Column expressions used across the operators."""
-
-from skewkit.functions.parsing import (
-    DECIMAL_PATTERN,
-    DIGITS_PATTERN,
-    decimal_or_null,
-    is_decimal,
-    is_digits,
-    is_int64_digits,
-    is_signed_int64,
-    tab_fields,
-)
-from skewkit.functions.vectors import dot, l2_norm, scale, sq_distance, sq_norm, unit_or_null
-from skewkit.functions.hashing import portable_uniform
-
-__all__ = [
-    "DECIMAL_PATTERN",
-    "DIGITS_PATTERN",
-    "decimal_or_null",
-    "dot",
-    "is_decimal",
-    "is_digits",
-    "is_int64_digits",
-    "is_signed_int64",
-    "l2_norm",
-    "portable_uniform",
-    "scale",
-    "sq_distance",
-    "sq_norm",
-    "tab_fields",
-    "unit_or_null",
-]
