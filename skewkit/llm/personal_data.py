@@ -14,9 +14,13 @@ recursion on texts of any length.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skewkit.llm.arrays import bind, cut, running
 from skewkit.session import job_dir
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -32,32 +36,41 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 #: A word with a digit or @ that no fixed pattern has claimed may be an identifier.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-CONTEXT_CHARS = 80
-ROUNDS = 3
+#: The two words before the end of a text; the last may be the beginning of a word that goes on.
+CONTEXT = r"(?<!\S)(\S++\s++\S++)\s*+$"
 MIN_TRUST = 0.7
 MIN_SUPPORT = 3.0
+#: Patterns are final once a round neither adds one nor moves their mean trust by more than this.
+SETTLED = 1e-3
+
 
-_SPAN = "struct<start:int,end:int,value:string>"
+def _matches(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
+    """Non-overlapping matches whose value passes ``keep``: ``array<struct<start, end, value, before>>``.
 
+    ``before`` holds the two words before the match, looking back over no more than two earlier
+    matches, so that the time grows with the length of the text however many matches it has.
+    """
+    pieces = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All non-overlapping matches as ``array<struct<start, end, value>>``, in code points."""
-    between = F.transform(F.split(text, pattern), lambda p: F.length(p))
-    both = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+    def spans(pieces: Column, at: Column) -> Column:
+        def span(p: Column, i: Column) -> Column:
+            end = F.get(at, i + 1)
+            return F.struct((end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"), i.alias("i"))
 
-    def step(acc, x):
-        gap, value = x["gap"], x["value"]
-        begin = acc["at"] + gap
-        end = begin + F.coalesce(F.length(value), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.when(value.isNull(), acc["found"]).otherwise(F.concat(acc["found"], F.array(span))).alias("found"))
+        def with_context(s: Column) -> Column:
+            i = s["i"]
+            near = [F.get(pieces, i - 2)["value"], F.get(pieces, i - 1)["gap"], F.get(pieces, i - 1)["value"], F.get(pieces, i)["gap"]]
+            before = F.lower(F.regexp_extract(F.concat_ws("", *near), CONTEXT, 1))
+            return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), before.alias("before"))
 
-    return F.aggregate(both, start, step, lambda acc: acc["found"])
+        found = F.filter(F.transform(pieces, span), lambda s: s["value"].isNotNull() & keep(s["value"]))
+        return F.transform(found, with_context)
 
+    def placed(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+        return bind(running(lengths, lambda a, b: a + b), lambda at: spans(pieces, at))
 
-def _valid_as(kind: str):
-    return lambda span: _valid(kind, span["value"])
+    return bind(pieces, placed)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -71,27 +84,43 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start:int,end:int,kind:string,value:string,before:string>>")
+
+
 def _tagged(kind: str | None, spans: Column) -> Column:
-    return F.transform(spans, lambda s: F.struct(F.lit(kind).cast("string").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).cast("string").alias("kind"), s["value"].alias("value"), s["before"].alias("before")))
 
 
 def _found(text: Column) -> Column:
     """Spans of all fixed patterns, kind by kind."""
-    none = F.array().cast(f"array<{_SPAN}>")
     has = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
     digit = text.rlike("[0-9]")
+    return F.concat(*[
+        F.when(has.get(k, digit), _tagged(k, _matches(text, p, lambda v, k=k: _valid(k, v)))).otherwise(_no_spans()) for k, p in PATTERNS.items()
+    ])
+
+
+def _without_overlaps(candidates: Column, found: Column) -> Column:
+    """The ``candidates`` that share no character with one of the spans ``found``.
+
+    In order of start, a candidate overlaps if an earlier span reaches into it or if the next
+    span begins inside it.
+    """
+
+    def free(spans: Column, reach: Column) -> Column:
+        def alone(s: Column, i: Column) -> Column:
+            after = F.get(spans, i + 1)
+            entered = F.coalesce(after["kind"].isNotNull() & (after["start"] < s["end"]), F.lit(False))
+            return s["kind"].isNull() & (F.get(reach, i) <= s["start"]) & ~entered
 
-    parts = [
-        _tagged(k, F.filter(F.when(has.get(k, digit), _matches(text, p)).otherwise(none), _valid_as(k)))
-        for k, p in PATTERNS.items()
-    ]
-    return F.concat(*parts)
+        return F.filter(spans, alone)
 
+    def ordered(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["kind"].isNull(), 0).otherwise(s["end"]))
+        return bind(running(ends, lambda a, b: F.greatest(a, b)), lambda reach: free(spans, reach))
 
-def _others(text: Column, found: Column) -> Column:
-    """Candidates with a null kind, without those that overlap one of the spans ``found``."""
-    spans = F.when(text.rlike("[0-9@]"), _matches(text, CANDIDATE)).otherwise(F.array().cast(f"array<{_SPAN}>"))
-    return _tagged(None, F.filter(spans, lambda s: ~F.exists(found, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))))
+    return bind(F.sort_array(F.concat(candidates, found)), ordered)
 
 
 def _mentions(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -101,25 +130,22 @@ def _mentions(docs: DataFrame, keep: list[str]) -> DataFrame:
     """
     path = job_dir(docs.sparkSession, "mentions")
     kept = F.struct(*[docs[c] for c in keep]).alias("doc")
-    spans = docs.select(kept, F.coalesce("text", F.lit("")).alias("text")).withColumn("found", _found(F.col("text")))
+    text = F.col("text")
+    others = F.when(text.rlike("[0-9@]"), _tagged(None, _matches(text, CANDIDATE, lambda v: F.lit(True)))).otherwise(_no_spans())
     # Parts of a known identifier are no values of their own, which would count against its pattern.
-    spans = spans.withColumn("found", F.concat("found", _others(F.col("text"), F.col("found"))))
-
-    def with_context(s):
-        near = F.substr(F.col("text"), F.greatest(F.lit(1), s["start"] - (CONTEXT_CHARS - 1)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
-        return s.withField("before", F.lower(F.regexp_extract(near, r"(\S+\s+\S+)\s*$", 1)))
-
-    out = spans.select("doc", F.monotonically_increasing_id().alias("row"), F.transform("found", with_context).alias("mentions"))
+    mentions = bind(_found(text), lambda found: F.when(F.size(found) == 0, others).otherwise(F.concat(found, _without_overlaps(others, found))))
+    out = docs.select(kept, F.coalesce("text", F.lit("")).alias("text")).select("doc", F.monotonically_increasing_id().alias("row"), mentions.alias("mentions"))
     out.write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def trusted_patterns(mentions: DataFrame) -> DataFrame:
     """``(before, kind)`` of the patterns that mostly precede identifiers of one kind.
 
     ``mentions`` has before, value and kind (null: not known). A pattern's trust is the summed
     trust of its distinct values over their number; a value's trust is the chance that one of its
-    patterns is right. A pattern counts from a summed trust of three values.
+    patterns is right. A pattern counts from a summed trust of three values. Trust only grows from
+    round to round and is at most one, so the rounds end by themselves.
     """
     spark = mentions.sparkSession
     path = job_dir(spark, "patterns")
@@ -129,7 +155,8 @@ def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     size = graph.groupBy("before").agg(F.count("*").alias("n_values"))
     seeds = graph.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind")).withColumn("trust", F.lit(1.0))
     known, edges = seeds, graph.select("before", "value")
-    for i in range(rounds):
+    before = (0, 0.0)
+    for i in itertools.count():
         trust = (
             edges.join(known, "value").groupBy("before", "kind").agg(F.sum("trust").alias("support"))
             .join(size, "before").withColumn("trust", F.col("support") / F.col("n_values"))
@@ -137,6 +164,10 @@ def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         )
         trust.select("before", "kind", "trust").write.parquet(f"{path}/{i}")
         trust = spark.read.parquet(f"{path}/{i}")
+        now = tuple(trust.agg(F.count("*"), F.coalesce(F.sum("trust"), F.lit(0.0))).first())
+        if now[0] == before[0] and now[1] - before[1] <= SETTLED * now[0]:
+            break
+        before = now
         missed = F.sum(F.log(F.greatest(F.lit(1e-6), 1 - F.col("trust"))))
         learnt = edges.join(trust, "before").groupBy("value", "kind").agg((1 - F.exp(missed)).alias("trust"))
         known = seeds.unionByName(learnt.join(seeds.select("value"), "value", "left_anti"))
@@ -159,12 +190,9 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
         .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("learnt"))
     )
     place = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
-
-    def order(a, b):
-        x, y = (F.struct(place[s["kind"]], s["start"], s["end"]) for s in (a, b))
-        return F.when(x < y, -1).when(x > y, 1).otherwise(0)
-
-    every = F.when(F.col("learnt").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "learnt"), order))
+    ranked = F.sort_array(F.transform(F.concat("base", "learnt"), lambda s: F.struct(place[s["kind"]].alias("place"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    ordered = F.transform(ranked, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    every = F.when(F.col("learnt").isNull(), F.col("base")).otherwise(ordered)
     return rows.select("doc", "row", base.alias("base")).join(learnt, "row", "left").select("doc", "base", every.alias("spans"))
 
 
@@ -177,16 +205,19 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_spans(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind, like ``<EMAIL>``; overlapping ones by the first."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(acc, s):
-        gap = F.substr(text, acc["at"] + 1, s["start"] - acc["at"])
-        masked = F.concat(acc["out"], gap, F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        inside = s["start"] < acc["at"]
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(inside, acc["out"]).otherwise(masked).alias("out"))
+    def masked(spans: Column, reach: Column, piece: Callable[[Column, Column], Column]) -> Column:
+        def part(s: Column, i: Column) -> Column:
+            at = F.get(reach, i)
+            return F.when(s["start"] < at, "").otherwise(F.concat(piece(at, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+
+        return F.concat(F.array_join(F.transform(spans, part), ""), piece(F.element_at(reach, -1), F.length(text)))
+
+    def ordered(spans: Column) -> Column:
+        reach = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return bind(reach, lambda r: cut(text, lambda piece: masked(spans, r, piece)))
 
-    return F.aggregate(ordered, start, step, lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1)))
+    return bind(F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))), ordered)
 
 
 def _listed(spans: str) -> Column:

@@ -23,11 +23,17 @@ RACKS_PER_REGION = 2
 
 
 def even_tree(shards: int, per_rack: int = SHARDS_PER_RACK, racks: int = RACKS_PER_REGION) -> Tree:
-    """Shards 0 to ``shards - 1`` of weight 1, filled rack by rack and region by region."""
+    """Shards 0 to ``shards - 1`` of weight 1; their number alone decides the tree.
+
+    The first ``SHARDS`` are filled rack by rack and region by region. Each further one is a region
+    of its own, so from there on one more shard takes documents and moves none between the others.
+    """
     tree: Tree = {}
-    for s in range(shards):
+    for s in range(min(shards, SHARDS)):
         rack = s // per_rack
         tree.setdefault(f"region-{rack // racks}", {}).setdefault(f"rack-{rack}", {})[s] = 1.0
+    for s in range(SHARDS, shards):
+        tree = with_new_region(tree, s)
     return tree
 
 
@@ -85,8 +91,7 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
-    tree = even_tree(SHARDS)
-    grown = shard_of(F.col("doc_id"), with_new_region(tree, SHARDS))
-    return assign_shards(docs, tree).select(
+    grown = shard_of(F.col("doc_id"), even_tree(SHARDS + 1))
+    return assign_shards(docs, even_tree(SHARDS)).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), grown.alias("grown_shard")
     )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skewkit.llm import bpe, chat_format, decontamination, fingerprints, id_files, personal_data, sharding, simhash, toxicity, url_filter
+from skewkit.llm import arrays, bpe, chat_format, decontamination, fingerprints, id_files, personal_data, sharding, simhash, toxicity, url_filter
 
 SYLLABLES = ["ka", "lo", "mi", "ru", "te", "na", "so", "vi"]
 ODD_TEXTS = [None, "", " ", "\n\n", "one", "ä ö ü", "<|endoftext|> x", "a" * 5000, "  two  spaces ", "é" * 300]
@@ -160,6 +160,58 @@ def test_personal_data_by_pattern_and_context(spark, docs):
     assert personal_data.mask_personal_data(docs).count() == docs.count()
 
 
+def test_personal_data_equals_plain_search(spark, empty):
+    # Made-up identifiers, whole and damaged, joined at random.
+    rng = random.Random(11)
+    parts = ["ann@example.org", "b@x", "10.0.0.1", "300.1.1.1", "4111 1111 1111 1111", "4111 1111 1111 1112", "+1 (555) 123-4567", "+12", "é", "word", "7", "a1", "", "\n", "1.2.3.4.5.6.7.8"]
+    made = [rng.choice([" ", ",", "  "]).join(rng.choices(parts, k=rng.randrange(90))) for _ in range(150)]
+
+    def digits(v):
+        return [int(c) for c in v if c.isdigit()]
+
+    def luhn(v):
+        return sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(digits(v)))) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(v)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
+    }
+    df = spark.createDataFrame([*enumerate(made), (None, None)], "doc_id long, text string")
+    found = personal_data.find_personal_data(df, ["doc_id", "text"])
+    rows = found.withColumn("masked", personal_data.mask_spans(F.col("doc.text"), F.col("spans"))).collect()
+    assert len(rows) == len(made) + 1
+    for r in rows:
+        text = r.doc.text or ""
+        assert [tuple(s) for s in r.base] == [(k, m.start(), m.end()) for k, (p, ok) in kinds.items() for m in re.finditer(p, text) if ok(m[0])]
+        assert set(r.base) <= set(r.spans)
+        out, at = "", 0
+        for s in sorted(r.spans, key=lambda s: (s.start, s.end, s.kind)):
+            out += "" if s.start < at else f"{text[at:s.start]}<{s.kind.upper()}>"
+            at = max(at, s.end)
+        assert r.masked == (None if r.doc.text is None else out + text[at:])
+    assert personal_data.find_personal_data(empty).count() == 0
+
+
+def test_context_reaches_over_long_words_and_spaces(spark):
+    # Made-up membership numbers behind a long word or many spaces.
+    far = "see " + "x" * 300 + " "
+    made = [f"{far}10.0.0.{i} now" for i in range(9)] + [f"{far}host-7 now", f"see {'x' * 300}{' ' * 200}host-8"]
+    df = spark.createDataFrame([*enumerate(made)], "doc_id long, text string")
+    got = {r.doc.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(df).collect()}
+    assert got[9] == [("ip", 305, 311)] and got[10] == [("ip", 504, 510)]
+
+
+def test_running_folds_equal_definition(spark):
+    rng = random.Random(2)
+    rows = [([rng.randrange(100) for _ in range(n)],) for n in (0, 1, 63, 64, 65, 128, 1000)]
+    df = spark.createDataFrame(rows, "x array<int>")
+    for fold, plain in ((lambda a, b: a + b, sum), (lambda a, b: F.greatest(a, b), lambda v: max(v, default=0))):
+        for r in df.select("x", arrays.running(F.col("x"), fold).alias("got")).collect():
+            assert r.got == [plain(r.x[:i]) for i in range(len(r.x) + 1)]
+
+
 def test_context_is_learnt_from_identifiers_in_prose(spark):
     # Made-up addresses and card numbers, followed by punctuation or written in groups.
     mails = [f"please write to ann{i}@example.org{end} thanks" for i, end in enumerate([",", ".", ";", ",", ".", ")"])]
@@ -241,6 +293,12 @@ def test_shards_move_only_into_the_new_one(docs, texts):
         assert slots == list(range(len(slots)))
 
 
+def test_number_of_shards_decides_the_tree(docs):
+    counts = range(40, 44)
+    rows = docs.select(*[sharding.shard_of(F.col("doc_id"), sharding.even_tree(n)).alias(str(n)) for n in counts]).collect()
+    assert all(r[str(n + 1)] in (r[str(n)], n) for r in rows for n in counts[:-1])
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.example.org/es/1", "http://example.org/en/12?x=1", "https://b.org", "http://x.com/de/1", "http://x.com/fr/", "http://y.net/en", None, "no scheme", "u://h#f/q"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -255,7 +313,7 @@ def test_chats_from_every_view(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bob", "ho"), (1, 3, None, "<|im_end|>"), (None, 0, "ann", None)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     got = {(r.conv_id, r.speaker, r.part): r for r in chat_format.rotate_perspectives(df, part_turns=3).collect()}
-    assert len(got) == 7
+    assert set(got) == {(1, "ann", 0), (1, "bob", 0), (1, "unknown", 1), (None, "ann", 0)}  # only speakers heard in a part
     ann = got[1, "ann", 0]
     assert ann.text == "<|im_start|>system\nrules<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n<|im_start|>user name=bob\nho<|im_end|>\n"
     assert [ann.text[s.start : s.end] for s in ann.train_spans] == ["hi<|im_end|>"]
