@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: How byte-level BPE splits a text into words before merging.
 WORDS = regex.compile(
@@ -229,8 +230,8 @@ def _replace(df: DataFrame, source: str, target: str, kind: str, make) -> DataFr
                 made = pa.array(convert(part.column(at).to_pylist()), pa.binary() if kind == "binary" else pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, made], names=[*part.schema.names, target])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.mapInArrow(run, f"{schema}, `{target}` {kind}")
+    made = StructType.fromDDL(f"`{target}` {kind}")
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *made.fields]))
 
 
 def read_tokenizer(path: str | None = None) -> str:

@@ -28,6 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WORD = re.compile(r"\w+")
 BUCKET_BITS = 18
@@ -268,8 +269,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 names=[*batch.schema.names, "toxicity", "toxic_passages"],
             )
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.mapInArrow(run, f"{schema}, toxicity double, toxic_passages {PASSAGES}")
+    made = StructType.fromDDL(f"toxicity double, toxic_passages {PASSAGES}")
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *made.fields]))
 
 
 def held_out(doc_id: str = "doc_id"):

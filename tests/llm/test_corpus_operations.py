@@ -260,6 +260,13 @@ def test_pipeline_tells_rows_apart_without_doc_ids(spark, tmp_out):
     assert single == {(1, a), (2, b), (3, c), (3, d), (None, e)}
 
 
+def test_odd_struct_fields_are_kept(spark):
+    df = spark.createDataFrame([(1, "some words")], "doc_id long, text string").withColumn("meta", F.struct(F.lit("x").alias("content-type")))
+    model = toxicity.fit_toxicity(df, df.select("doc_id", F.lit(0).alias("toxic")))
+    for out in (toxicity.score_toxicity(df, model), bpe.encode_texts(df, bpe.read_tokenizer())):
+        assert out.first().meta["content-type"] == "x"
+
+
 def test_segments_equal_definition():
     rng = np.random.default_rng(1)
     for _ in range(200):
