@@ -387,10 +387,14 @@ def visit_pairs(spark: SparkSession, data_dir: str, known: DataFrame, workers: i
     ``known`` is ``(side, key, id)``; of several ids of one key the lowest counts. Visits are dealt to
     one file for each worker.
     """
+    return encoded_visits(read_table(spark, data_dir, "visits"), known, workers)
+
+
+def encoded_visits(visits: DataFrame, known: DataFrame, workers: int = 10) -> DataFrame:
+    """As :func:`visit_pairs`, from the rows ``visits``."""
     ids = known.groupBy("side", "key").agg(F.min("id").alias("id"))
     left, right = (ids.where(F.col("side") == s).select("key", "id") for s in ("left", "right"))
-    visits = read_table(spark, data_dir, "visits").select("visit_id", "ip", "site")
-    return vocab.encode(visits, left, right).select(
+    return vocab.encode(visits.select("visit_id", "ip", "site"), left, right).select(
         F.pmod(F.xxhash64("visit_id"), F.lit(workers)).cast("string").alias("file"), F.col("visit_id").alias("line_no"), "left_id", "right_id"
     )
 

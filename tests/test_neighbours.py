@@ -3,6 +3,8 @@
 All vectors and keys here are made up for the tests.
 """
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,27 @@ def test_recommendations_skip_visited_sites(spark):
     assert got.select("ip_id").distinct().count() == spark.read.parquet(f"{d}/ip_dictionary.parquet").count()
 
 
+def test_evaluation_equals_plain_count_and_beats_chance(spark, tmp_path):
+    d = sf_dir("sf0.001")
+    got = {r.ip: r for r in recommendations.evaluate_recommendations(spark, d, width=16, out=str(tmp_path)).collect()}
+    visits = spark.read.parquet(f"{d}/visits.parquet").where("ip is not null and site is not null")
+    early, late, n = defaultdict(set), defaultdict(set), Counter()
+    for r in visits.selectExpr("ip", "site", "seen_at < timestamp '2026-03-25 00:00:00+00:00' as is_early").collect():
+        (early if r.is_early else late)[r.ip].add(r.site)
+        n[r.site] += r.is_early
+    known = sorted((s for s in n if n[s]), key=lambda s: (-n[s], s.encode()))
+    want, chance = {}, 0.0
+    for ip, seen in early.items():
+        open_sites = [s for s in known if s not in seen]
+        if targets := late[ip] & set(open_sites):
+            want[ip] = (len(targets), len(targets & set(open_sites[:10])))
+            chance += len(targets) * min(1, 10 / len(open_sites))
+    assert {ip: (r.targets, r.popular_hits) for ip, r in got.items()} == want
+    assert sum(r.vector_hits for r in got.values()) > chance
+    shares = spark.read.parquet(f"{tmp_path}/shares").first()
+    assert shares.popular_share == pytest.approx(sum(h for _, h in want.values()) / sum(t for t, _ in want.values()))
+
+
 @pytest.mark.parametrize("block_bytes", [1, 1 << 20])
 def test_neighbours_in_clusters_equal_brute_force(spark, block_bytes, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_BYTES", block_bytes * 200)
