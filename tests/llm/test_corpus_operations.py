@@ -320,8 +320,11 @@ def test_chats_from_every_view(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bob", "ho"), (1, 3, None, "<|im_end|>"), (None, 0, "ann", None)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     got = {(r.conv_id, r.speaker, r.part): r for r in chat_format.rotate_perspectives(df, part_turns=3).collect()}
-    assert set(got) == {(1, "ann", 0), (1, "bob", 0), (1, "unknown", 1), (None, "ann", 0)}  # only speakers heard in a part
+    # Every speaker has every part of the dialogue.
+    assert set(got) == {(1, who, part) for who in ("ann", "bob", "unknown") for part in (0, 1)} | {(None, "ann", 0)}
     ann = got[1, "ann", 0]
     assert ann.text == "<|im_start|>system\nrules<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n<|im_start|>user name=bob\nho<|im_end|>\n"
     assert [ann.text[s.start : s.end] for s in ann.train_spans] == ["hi<|im_end|>"]
     assert got[1, "unknown", 1].text.count("<|im_end|>") == 1
+    whole = {(r.conv_id, r.speaker): r.text for r in chat_format.rotate_perspectives(df).collect()}
+    assert all(got[1, who, 0].text + got[1, who, 1].text == whole[1, who] for who in ("ann", "bob", "unknown"))
