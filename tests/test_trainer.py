@@ -64,6 +64,15 @@ def test_more_pairs_train_in_more_groups(spark, tmp_out, monkeypatch):
     assert steps.groupBy("round", "grp").count().agg(F.max("count")).first()[0] <= 256
 
 
+def test_pairs_of_an_address_train_together(spark, tmp_out):
+    training.train_sharded(spark, sf_dir("sf0.001"), out=tmp_out, width=4, workers=2, chunk_pairs=1_024)
+    steps = spark.read.parquet(f"{tmp_out}/steps")
+    each = steps.groupBy("left_id").agg(F.count("*").alias("n"), F.count_distinct("round", "grp").alias("chunks"))
+    # An address may lie across the border of two chunks; only very frequent ones are spread.
+    assert each.where("n <= 64").count() > 50
+    assert each.where("n <= 64").agg(F.max("chunks")).first()[0] <= 2
+
+
 def test_refresh_keeps_untouched_vectors(spark, tmp_out):
     d = f"{tmp_out}/tables"
     for name in ("visits", "ip_dictionary", "site_dictionary"):
