@@ -73,6 +73,19 @@ def test_pairs_of_an_address_train_together(spark, tmp_out):
     assert each.where("n <= 64").agg(F.max("chunks")).first()[0] <= 2
 
 
+def test_rounds_save_an_address_once_and_restore_in_one_scan(spark, tmp_out):
+    final = training.train_sharded(spark, sf_dir("sf0.001"), out=tmp_out, width=4, workers=2, chunk_pairs=256)
+    steps = spark.read.parquet(f"{tmp_out}/steps")
+    chunks = steps.groupBy(F.col("left_id").alias("id")).agg(F.count_distinct("round", "grp").alias("chunks"))
+    once = {r.id for r in chunks.where("chunks = 1").collect()}
+    parts = embed.checkpoint_parts(spark, embed.latest_checkpoint(spark, f"{tmp_out}/ckpt/tables")[1])
+    later = [r.id for part in parts[1:] for r in spark.read.parquet(part).where("side = 'left'").collect()]
+    assert once and sorted(i for i in later if i in once) == sorted(once)
+    # The ids and the rows are each read once, however many parts there are.
+    plan = final._jdf.queryExecution().optimizedPlan().toString()
+    assert len(parts) > 3 and plan.count("Relation [") == 2
+
+
 def test_refresh_keeps_untouched_vectors(spark, tmp_out):
     d = f"{tmp_out}/tables"
     for name in ("visits", "ip_dictionary", "site_dictionary"):
