@@ -29,6 +29,16 @@ def test_search_equals_brute_force(metric, k):
     assert one[0][0] == labels[17] and one[1][0] == distances[17]
 
 
+@pytest.mark.parametrize("metric", [nearest.COSINE, nearest.SQEUCLIDEAN])
+def test_few_vectors_need_double_precision(metric):
+    X, C = (np.random.default_rng(n).standard_normal((n, 32)) for n in (500, 2_000))
+    if metric == nearest.COSINE:
+        X, C = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (X, C))
+    labels, _, compared = nearest.search(X, nearest.prepared(C), metric)
+    assert (labels == ((X[:, None, :] - C[None]) ** 2).sum(axis=2).argmin(axis=1)).all()
+    assert compared < 0.05 * len(X) * len(C)
+
+
 def test_text_scan_moves_no_lines(spark, tmp_out):
     spark.range(100).selectExpr("concat('line ', id) value").repartition(4).write.text(f"{tmp_out}/text")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
