@@ -345,11 +345,22 @@ def test_shared_lloyd_matches_a_full_mllib_fit(spark):
     df = spark.createDataFrame([(x.tolist(),) for x in X], "vec array<double>").repartition(3).cache()
     for k in (3, 4, 6):
         full = kmeans.centres_of(kmeans.fit(df, k, seed=5))
-        final, iters = kmeans.lloyd_many(spark, df, {k: kmeans.seed_centres(df, k, seed=5)})
+        final, iters = kmeans.lloyd_many(spark, df, kmeans.seed_centres(spark, df, [k], seed=5))
         assert iters[k] >= 1
         assert np.allclose(np.sort(final[k], axis=0), np.sort(full, axis=0), atol=1e-6)
 
 
+def test_all_k_are_seeded_together(spark):
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(600, 4))
+    df = spark.createDataFrame([(x.tolist(),) for x in X], "vec array<double>").repartition(4).cache()
+    starts = kmeans.seed_centres(spark, df, [1, 20, 150, 5_000], seed=2)
+    assert [len(np.unique(C, axis=0)) for C in starts.values()][:3] == [1, 20, 150] and len(starts[5_000]) == 600
+    cost = {k: ((X[:, None, :] - C[None]) ** 2).sum(-1).min(1).sum() for k, C in starts.items()}
+    chance = X[rng.choice(600, 150, replace=False)]
+    assert cost[150] < ((X[:, None, :] - chance[None]) ** 2).sum(-1).min(1).sum() and cost[20] < cost[1]
+
+
 def test_euclidean_sweep_saves_centres_by_k(spark, tmp_out):
     rng = np.random.default_rng(9)
     X = np.vstack([rng.normal(c, 0.5, size=(40, 2)) for c in ([0, 0], [5, 5], [0, 5])])
