@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skewkit.functions import hashing
 from skewkit.operators import embed, kmeans, nearest, ranking, sketches, skew, softmax, spherical
 from skewkit.sources import loads, pairs, vectors
 from skewkit.sources.shards import scan_text_shards, write_text_shards
@@ -361,6 +362,11 @@ def test_all_k_are_seeded_together(spark):
     assert cost[150] < ((X[:, None, :] - chance[None]) ** 2).sum(-1).min(1).sum() and cost[20] < cost[1]
 
 
+def test_starting_vectors_equal_the_expression(spark):
+    row = spark.range(1).select(F.transform(F.sequence(F.lit(3), F.lit(40)), lambda i: hashing.portable_uniform(F.concat(F.lit("7:x:"), i.cast("string"))))).first()
+    assert hashing.portable_uniforms("7:x:", 3, 41).tolist() == row[0]
+
+
 def test_euclidean_sweep_saves_centres_by_k(spark, tmp_out):
     rng = np.random.default_rng(9)
     X = np.vstack([rng.normal(c, 0.5, size=(40, 2)) for c in ([0, 0], [5, 5], [0, 5])])
