@@ -1,5 +1,8 @@
 """Training in rounds: falling loss, reports, resuming, untouched rows and shuffled batches."""
 
+import os
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +58,22 @@ def test_training_lowers_loss_reports_and_resumes(spark, tmp_out, monkeypatch):
     assert loss[1] < loss[0]
 
 
+def test_reports_do_not_hold_up_training(spark, tmp_out, monkeypatch):
+    report, ahead = training._report_round, []
+
+    def waits(spark, out, r, folder, groups):
+        """The first report goes on only once the second round has rows to save."""
+        end = time.time() + 90
+        while r == 0 and not ahead and time.time() < end:
+            ahead.extend(n for n in os.listdir(f"{out}/ckpt/finished") if n.startswith(f"step={1:012d}"))
+            time.sleep(0.1)
+        report(spark, out, r, folder, groups)
+
+    monkeypatch.setattr(training, "_report_round", waits)
+    training.train_sharded(spark, sf_dir("sf0.001"), out=tmp_out, width=4, workers=2, chunk_pairs=512, stop_after=2)
+    assert ahead and spark.read.parquet(f"{tmp_out}/progress").select("round").distinct().count() == 2
+
+
 def test_more_pairs_train_in_more_groups(spark, tmp_out, monkeypatch):
     monkeypatch.setattr(training, "MAX_ROUNDS", 2)
     training.train_sharded(spark, sf_dir("sf0.001"), out=tmp_out, width=4, workers=2, chunk_pairs=256)
