@@ -346,7 +346,7 @@ def test_shared_lloyd_matches_a_full_mllib_fit(spark):
     df = spark.createDataFrame([(x.tolist(),) for x in X], "vec array<double>").repartition(3).cache()
     for k in (3, 4, 6):
         full = kmeans.centres_of(kmeans.fit(df, k, seed=5))
-        final, iters = kmeans.lloyd_many(spark, df, kmeans.seed_centres(spark, df, [k], seed=5))
+        final, iters = kmeans.lloyd_many(spark, df, {k: kmeans.centres_of(kmeans.fit(df, k, seed=5, max_iter=0))})
         assert iters[k] >= 1
         assert np.allclose(np.sort(final[k], axis=0), np.sort(full, axis=0), atol=1e-6)
 
