@@ -6,6 +6,7 @@ All vectors and keys here are made up for the tests.
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,27 @@ def test_labels_from_saved_centres(spark, tmp_out):
     assert dict(map(tuple, got.groupBy("cluster").count().collect())) == {r.cluster: r.n for r in fitted.collect()}
     with pytest.raises(FileNotFoundError):
         clusters.label_with_saved_centres(spark, d, f"{tmp_out}/centres", k + 1)
+
+
+def test_finished_queries_leave_no_vectors_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retrieval, "job_dir", lambda spark, name: f"{tmp_path}/{name}")
+    monkeypatch.setattr(retrieval, "ITEMS_AT_ONCE", 2)
+    monkeypatch.setattr(retrieval, "CHUNK_BYTES", 1)
+    items = table(spark, [(i, [1, i / 10]) for i in range(8)])
+    got = retrieval.top_products(table(spark, [(0, [1, 0]), (1, [0, 1])]), items, 2)
+    assert {(r.query, r["rank"], r.item) for r in got.collect()} == {(0, 1, 0), (0, 2, 1), (1, 1, 7), (1, 2, 6)}
+    kept = spark.read.schema("query long, vec array<double>").option("recursiveFileLookup", "true").parquet(f"{tmp_path}/top_products/best")
+    assert kept.count() == 2 and kept.where("vec is not null").count() == 0
+
+
+def test_only_the_first_block_of_scores_is_ranked_whole(monkeypatch):
+    monkeypatch.setattr(retrieval, "ITEMS_AT_ONCE", 50)
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda *args, **named: ranked.append(1) or partition(*args, **named))
+    rng = np.random.default_rng(0)
+    queries, items = rng.standard_normal((20, 6)), rng.standard_normal((500, 6))
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    _, item, _ = retrieval.best_of_chunk(queries, items, np.arange(500), np.ones(500), [[]] * 20, nothing, 3)
+    assert item.reshape(20, 3).tolist() == np.argsort(-(queries @ items.T), axis=1)[:, :3].tolist()
+    assert len(ranked) == 1
