@@ -141,6 +141,17 @@ def test_labels_from_saved_centres(spark, tmp_out):
         clusters.label_with_saved_centres(spark, d, f"{tmp_out}/centres", k + 1)
 
 
+def test_cosines_are_taken_in_runs_of_bounded_size():
+    def block(n):
+        angle = np.linspace(0, 3, n)
+        units = pa.array(np.column_stack([np.cos(angle), np.sin(angle)]).tolist(), pa.list_(pa.float64()))
+        return pa.table({"key": [f"s{i:05}" for i in range(n)], "unit": units})
+
+    runs = [found.shape for _, _, found in neighbours._cosines(block(300), block(20_000))]
+    assert sum(rows for rows, _ in runs) == 300
+    assert max(rows * columns for rows, columns in runs) <= 1 << 21
+
+
 def test_finished_queries_leave_no_vectors_behind(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(retrieval, "job_dir", lambda spark, name: f"{tmp_path}/{name}")
     monkeypatch.setattr(retrieval, "ITEMS_AT_ONCE", 2)
