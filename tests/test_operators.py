@@ -4,6 +4,7 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -380,3 +381,37 @@ def test_euclidean_sweep_saves_centres_by_k(spark, tmp_out):
         C = np.vstack(part.sort_values("cluster")["centroid"].to_numpy())
         want = ((X[:, None, :] - C[None, :, :]) ** 2).sum(-1).min(1).sum()
         assert r.cost == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_gradients_of_a_chunk_equal_those_of_its_batches():
+    rng, V, width = np.random.default_rng(0), 50, 4
+    sizes, out = [5, 5, 2], {"loss": [], "left": np.zeros((V, width)), "right": np.zeros((V, width)), "bias": np.zeros(V)}
+    left, right, bias = rng.standard_normal((V, width)), rng.standard_normal((V, width)), rng.standard_normal(V)
+    pairs_, negs = [], []
+    for b, size in enumerate(sizes):
+        i, y, drawn = rng.integers(0, 6, size), rng.integers(0, 6, size), np.sort(rng.choice(V, 7, replace=False))
+        y[0] = drawn[0]  # a negative that is the right answer of a pair
+        loss, dU, dWy, dby, dWn, dbn = softmax.batch_math(left[i], y, right[y], bias[y], drawn, right[drawn], bias[drawn], 9 + b, V)
+        out["loss"].append(loss)
+        np.add.at(out["left"], i, dU)
+        np.add.at(out["right"], np.r_[y, drawn], np.vstack([dWy, dWn]))
+        np.add.at(out["bias"], np.r_[y, drawn], np.r_[dby, dbn])
+        pairs_ += [{"grp": "f", "batch": b, "left_id": p, "right_id": q, "u": left[p], "wy": right[q], "by": bias[q]} for p, q in zip(i, y)]
+        negs += [{"batch": b, "neg": c, "draws": 9 + b, "wn": right[c], "bn": bias[c]} for c in drawn]
+    got = softmax._kernel(V, True)(pa.Table.from_pylist(pairs_), pa.Table.from_pylist(negs)).to_pylist()
+    assert [r["loss"] for r in got if r["kind"] == "loss"] == pytest.approx(out["loss"])
+    for side in ("left", "right"):
+        found = {r["id"]: r for r in got if r["side"] == side}
+        for i in range(V):
+            assert (found[i]["g"] if i in found else np.zeros(width)) == pytest.approx(out[side][i])
+            if side == "right":
+                assert (found[i]["gb"] if i in found else 0) == pytest.approx(out["bias"][i])
+
+
+def test_gradient_sums_are_aggregated_without_sorting(spark, capsys):
+    rows = [("grad", "left", i % 3, [1.0, float(i)], None) for i in range(9)]
+    sums = softmax.summed_gradients(spark.createDataFrame(rows, "kind string, side string, id long, g array<double>, gb double"), 2)
+    assert {r.id: r.g for r in sums.collect()} == {0: [3, 9], 1: [3, 12], 2: [3, 15]}
+    sums.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
