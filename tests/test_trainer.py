@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from skewkit.operators import embed, ranking, trainer
+from skewkit.operators import embed, ranking, softmax, trainer
 from skewkit.plans import end_to_end, pairs, training
 
 
@@ -141,3 +141,11 @@ def test_anomalies_from_visits_cover_every_address(spark, tmp_out):
     assert all(r.worst_dot <= r.fit for r in got)
     scored = {(r.ip, r.site): r.dot for r in spark.read.parquet(f"{tmp_out}/scored/table").collect()}
     assert all(scored[r.ip, r.worst_site] == pytest.approx(r.worst_dot) for r in got)
+
+
+def test_gradient_rounds_draw_their_negatives_once(spark, tmp_out, monkeypatch):
+    kept, step = [], softmax.sgd_round
+    monkeypatch.setattr(softmax, "sgd_round", lambda table, batched, negs, *rest: kept.append(negs.is_cached) or step(table, batched, negs, *rest))
+    start = training.init_embeddings(spark, sf_dir("sf0.001"), width=4)
+    training.sgd_rounds(spark, sf_dir("sf0.001"), start, rounds=2, ckpt=f"{tmp_out}/rounds")
+    assert kept == [True, True]
