@@ -149,3 +149,10 @@ def test_gradient_rounds_draw_their_negatives_once(spark, tmp_out, monkeypatch):
     start = training.init_embeddings(spark, sf_dir("sf0.001"), width=4)
     training.sgd_rounds(spark, sf_dir("sf0.001"), start, rounds=2, ckpt=f"{tmp_out}/rounds")
     assert kept == [True, True]
+
+
+def test_lockstep_segments_are_as_long_as_their_rows_fit():
+    # All vectors fit one task, so its run is long; otherwise the rows that a run can touch must fit.
+    assert training.segment_length(150_000, 400, 200, 14) == training.MAX_SEGMENT
+    rounds = training.segment_length(1_500_000, 400, 200, 14)
+    assert 1 < rounds and rounds * (2 * 200 + 14) * 400 * 4 <= training.SEGMENT_BYTES
